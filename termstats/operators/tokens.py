@@ -98,14 +98,15 @@ def kept_words(
     byte_pos: str | None = None,
     token_no: str | None = None,
     out: str = "word",
+    keep_line: bool = False,
 ) -> DataFrame:
     """All rules in one pass: one row per kept word, the line column replaced.
 
     With ``token_no`` the kept words of each input row are numbered from 1.
     Without it the rules run as row filters after a plain explode, which keeps
-    the whole chain in generated code.
+    the whole chain in generated code. ``keep_line`` keeps the original line.
     """
-    rest = [c for c in lines.columns if c != col]
+    rest = [c for c in lines.columns if c != col or keep_line]
     if token_no is not None:
         gen = F.posexplode(kept_word_array(col, rules, byte_pos)).alias(token_no, out)
         return lines.select(*rest, gen).withColumn(token_no, F.col(token_no) + 1)

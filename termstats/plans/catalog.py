@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from termstats.functions import text as T
 from termstats.operators.rules import TokenRules
-from termstats.operators.tokens import kept_words, non_numeric_tokens, prepare_line
+from termstats.operators.tokens import kept_word_array, kept_words, non_numeric_tokens, prepare_line
 from termstats.sources.corpus import corpus_line_rows, read_table, spread
 from termstats.sources.lists import MAX_PATTERNS, MAX_STOP_WORDS
 
@@ -102,13 +102,26 @@ def line_rows(lines: DataFrame) -> DataFrame:
     return spread(corpus_line_rows(lines), keys or None)
 
 
-def kept_rows(lines: DataFrame, rules: TokenRules, numbered: bool = True) -> DataFrame:
+def kept_rows(lines: DataFrame, rules: TokenRules, numbered: bool = True, keep_line: bool = False) -> DataFrame:
     """Kept words of a line table: one row per kept word per input row.
 
     With ``numbered`` the words of a row carry ``token_no`` from 1.
     """
     rows = line_rows(lines)
-    return kept_words(rows, rules, col="line", byte_pos="byte_pos", token_no="token_no" if numbered else None)
+    return kept_words(
+        rows, rules, col="line", byte_pos="byte_pos", token_no="token_no" if numbered else None, keep_line=keep_line
+    )
+
+
+def kept_word_lists(lines: DataFrame, rules: TokenRules) -> DataFrame:
+    """One row per input row with the array ``words`` of its kept words in line order."""
+    rows = line_rows(lines)
+    return rows.withColumn("words", kept_word_array("line", rules, "byte_pos")).drop("line")
+
+
+def scalar(df: DataFrame):
+    """The single value of a one-row, one-column aggregate."""
+    return df.first()[0]
 
 
 def non_numeric_rows(lines: DataFrame, rules: TokenRules) -> DataFrame:
