@@ -479,6 +479,105 @@ SELECT CAST(row_number() OVER (ORDER BY pmi DESC, cnt DESC, word1, word2) AS BIG
 FROM s ORDER BY pmi DESC, cnt DESC, word1, word2 LIMIT 100
 """
 
+WORK_TFIDF_TOP_TERMS_SQL = KEPT_TOKENS_CTES + """
+, n AS (SELECT count(DISTINCT work) AS n FROM work_counts),
+df AS (SELECT word, count(*) AS df FROM work_counts GROUP BY word),
+tot AS (SELECT work, sum(cnt) AS total FROM work_counts GROUP BY work),
+wt AS (SELECT c.work, c.word, (c.cnt / tot.total) * ln(n.n / df.df) AS weight
+       FROM work_counts c JOIN df USING (word) JOIN tot USING (work) CROSS JOIN n)
+SELECT work, rank, word, weight FROM (
+  SELECT work, CAST(row_number() OVER (PARTITION BY work ORDER BY weight DESC, word) AS BIGINT) AS rank, word, weight FROM wt)
+WHERE rank <= 20
+"""
+
+WORK_SIMILARITY_TOP_SQL = KEPT_TOKENS_CTES + """
+, norms AS (SELECT work, sqrt(sum(cnt * cnt)) AS norm FROM work_counts GROUP BY work),
+dots AS (SELECT a.work AS a, b.work AS b, sum(a.cnt * b.cnt) AS dot
+         FROM work_counts a JOIN work_counts b ON a.word = b.word AND a.work <> b.work GROUP BY 1, 2),
+sim AS (SELECT x.work AS a, y.work AS b, coalesce(d.dot, 0) / (x.norm * y.norm) AS similarity
+        FROM norms x JOIN norms y ON x.work <> y.work LEFT JOIN dots d ON d.a = x.work AND d.b = y.work)
+SELECT a AS work, rank, b AS other_work, similarity FROM (
+  SELECT a, CAST(row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) AS BIGINT) AS rank, b, similarity FROM sim)
+WHERE rank <= 10
+"""
+
+_GENRE_MODEL = """
+, lab AS (SELECT c.work, c.word, c.cnt, w.genre FROM work_counts c JOIN works w ON w.work_name = c.work),
+tr AS (SELECT * FROM lab WHERE genre IS NOT NULL),
+gw AS (SELECT genre, count(DISTINCT work) AS n FROM tr GROUP BY genre),
+ntr AS (SELECT count(DISTINCT work) AS n FROM tr),
+vocab AS (SELECT DISTINCT word FROM tr),
+vs AS (SELECT count(*) AS v FROM vocab),
+gt AS (SELECT genre, sum(cnt) AS total FROM tr GROUP BY genre),
+gc AS (SELECT genre, word, sum(cnt) AS g_cnt FROM tr GROUP BY genre, word)
+"""
+
+_BEST = """
+, ranked AS (SELECT work, genre, score, row_number() OVER (PARTITION BY work ORDER BY score DESC, genre) AS r FROM sc),
+best AS (SELECT work, max(genre) FILTER (WHERE r = 1) AS predicted,
+                max(score) FILTER (WHERE r = 1) - max(score) FILTER (WHERE r = 2) AS margin
+         FROM ranked GROUP BY work)
+"""
+
+GENRE_NAIVE_BAYES_SQL = KEPT_TOKENS_CTES + _GENRE_MODEL + """
+, te AS (SELECT * FROM lab WHERE genre IS NULL),
+tw AS (SELECT DISTINCT work FROM te),
+sums AS (
+  SELECT te.work, g.genre, sum(te.cnt * ln((coalesce(gc.g_cnt, 0) + 1) / (gt.total + vs.v))) AS s
+  FROM te JOIN vocab USING (word) CROSS JOIN gw g JOIN gt ON gt.genre = g.genre CROSS JOIN vs
+  LEFT JOIN gc ON gc.genre = g.genre AND gc.word = te.word
+  GROUP BY 1, 2),
+sc AS (SELECT tw.work, gw.genre, ln(gw.n / ntr.n) + coalesce(sums.s, 0) AS score
+       FROM tw CROSS JOIN gw CROSS JOIN ntr LEFT JOIN sums ON sums.work = tw.work AND sums.genre = gw.genre)
+""" + _BEST + "SELECT work, predicted, margin FROM best"
+
+GENRE_LEAVE_ONE_OUT_SQL = KEPT_TOKENS_CTES + _GENRE_MODEL + """
+, wdf AS (SELECT word, count(*) AS df FROM tr GROUP BY word),
+tstats AS (SELECT tr.work, tr.genre, sum(cnt) AS t_total, count(*) FILTER (WHERE wdf.df = 1) AS private
+           FROM tr JOIN wdf USING (word) GROUP BY 1, 2),
+grid0 AS (SELECT t.work, t.genre AS own, g.genre,
+                 g.n - CASE WHEN g.genre = t.genre THEN 1 ELSE 0 END AS n_g,
+                 gt.total - CASE WHEN g.genre = t.genre THEN t.t_total ELSE 0 END AS tot,
+                 vs.v - t.private AS vv
+          FROM tstats t CROSS JOIN gw g JOIN gt ON gt.genre = g.genre CROSS JOIN vs),
+grid AS (SELECT * FROM grid0 WHERE n_g > 0),
+sums AS (
+  SELECT grid.work, grid.genre,
+         sum(tr.cnt * ln((coalesce(gc.g_cnt, 0) - CASE WHEN grid.genre = grid.own THEN tr.cnt ELSE 0 END + 1)
+                         / (grid.tot + grid.vv))) AS s
+  FROM grid JOIN tr ON tr.work = grid.work JOIN wdf ON wdf.word = tr.word AND wdf.df >= 2
+  LEFT JOIN gc ON gc.genre = grid.genre AND gc.word = tr.word
+  GROUP BY 1, 2),
+sc AS (SELECT grid.work, grid.genre, ln(grid.n_g / (ntr.n - 1)) + coalesce(sums.s, 0) AS score
+       FROM grid CROSS JOIN ntr LEFT JOIN sums ON sums.work = grid.work AND sums.genre = grid.genre)
+""" + _BEST + """
+SELECT t.work, t.genre, b.predicted, b.predicted = t.genre AS correct
+FROM (SELECT DISTINCT work, genre FROM tr) t LEFT JOIN best b USING (work)
+"""
+
+# Final tables of the streaming jobs: each equals a batch aggregate of the kept words.
+STREAMING_WORD_COUNTS_SQL = KEPT_TOKENS_CTES + "SELECT word, cnt FROM corpus_counts"
+
+STREAMING_WORK_WORD_COUNTS_SQL = KEPT_TOKENS_CTES + """
+SELECT work, word, CAST(count(*) AS BIGINT) AS cnt, max(arrived_at) AS last_arrived_at FROM kept GROUP BY work, word
+"""
+
+DAILY_ARRIVAL_WORD_COUNTS_SQL = KEPT_TOKENS_CTES + """
+SELECT CAST(timezone('UTC', arrived_at) AS DATE) AS arrival_day, word, CAST(count(*) AS BIGINT) AS cnt
+FROM kept GROUP BY 1, 2
+"""
+
+LISTING_ROUND_TRIP_SQL = KEPT_TOKENS_CTES + """
+SELECT CAST(NULL AS VARCHAR) AS work, word, cnt FROM corpus_counts
+UNION ALL SELECT work, word, cnt FROM work_counts
+"""
+
+STREAM_RESULTS = {
+    "streaming_word_counts": STREAMING_WORD_COUNTS_SQL,
+    "streaming_work_word_counts": STREAMING_WORK_WORD_COUNTS_SQL,
+    "daily_arrival_word_counts": DAILY_ARRIVAL_WORD_COUNTS_SQL,
+}
+
 # Query name -> SQL, for every query whose result DuckDB can state.
 BY_QUERY = {
     "kept_tokens": KEPT_TOKENS_SQL,
@@ -530,4 +629,9 @@ BY_QUERY = {
     "sliding_week_top_words": SLIDING_WEEK_TOP_WORDS_SQL,
     "corpus_top_bigrams": CORPUS_TOP_BIGRAMS_SQL,
     "corpus_collocations": CORPUS_COLLOCATIONS_SQL,
+    "work_tfidf_top_terms": WORK_TFIDF_TOP_TERMS_SQL,
+    "work_similarity_top": WORK_SIMILARITY_TOP_SQL,
+    "genre_naive_bayes": GENRE_NAIVE_BAYES_SQL,
+    "genre_leave_one_out": GENRE_LEAVE_ONE_OUT_SQL,
+    "listing_round_trip": LISTING_ROUND_TRIP_SQL,
 }

@@ -217,3 +217,27 @@ def corpus_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def work_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-work report as ``work, line_no, line`` rows."""
     return report_by_source(work_top_words(spark, data_dir))
+
+
+def round_trip_listings(counts_by_work: DataFrame, root: str, mode: str = "errorifexists") -> DataFrame:
+    """Write the corpus and per-work listings as text under ``root`` and parse them back.
+
+    Returns one ``(work, word, cnt)`` row per listing line; ``work`` is null
+    for the corpus listing.
+    """
+    from termstats.sources.listing import scan_listing
+
+    spark = counts_by_work.sparkSession
+    corpus = corpus_counts_from_source_counts(counts_by_work)
+    base = root.rstrip("/")
+    write_listing(corpus, f"{base}/corpus", mode=mode, single_file=True)
+    write_listing_by_source(counts_by_work, f"{base}/by_work", mode=mode)
+    return scan_listing(spark, f"{base}/corpus").unionByName(scan_listing(spark, f"{base}/by_work"))
+
+
+def listing_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings of the corpus written to a fresh folder under the checkpoint folder and read back."""
+    from termstats.session import scratch_path
+
+    by_work = materialize(work_counts(spark, data_dir))
+    return round_trip_listings(by_work, scratch_path(spark, "listings"))
