@@ -71,11 +71,68 @@ def fold_case(line: str | Column, case_sensitive: bool = False) -> Column:
     return ln if case_sensitive else F.lower(ln)
 
 
+# Java's \p{Punct}: the 32 ASCII punctuation characters (without the
+# UNICODE_CHARACTER_CLASS flag).
+JAVA_PUNCT = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+
+# Characters with a special meaning in a Java regex.
+REGEX_META = set("\\^$.|?*+()[]{}")
+
+
+def literal_char_set(pattern: str) -> str | None:
+    r"""The characters a pattern matches when it matches exactly one of a fixed set of characters.
+
+    Recognised forms: ``\p{Punct}``, one literal character, one escaped
+    punctuation character (``\.``), an alternation of those (``a|b``) and a
+    bracket of literal characters (``[abc]``). Anything else, and any set
+    holding a space, gives None.
+    """
+
+    def one(tok: str) -> str | None:
+        if len(tok) == 1 and tok not in REGEX_META:
+            return tok
+        if len(tok) == 2 and tok[0] == "\\" and not tok[1].isalnum() and not tok[1].isspace():
+            return tok[1]
+        return None
+
+    if pattern == "\\p{Punct}":
+        chars = JAVA_PUNCT
+    elif len(pattern) >= 3 and pattern[0] == "[" and pattern[-1] == "]":
+        inner = pattern[1:-1]
+        if any(c in REGEX_META or c in "-&" for c in inner):
+            return None
+        chars = inner
+    else:
+        parts = [one(t) for t in pattern.split("|")]
+        if not parts or any(c is None for c in parts):
+            return None
+        chars = "".join(parts)
+    if not chars or " " in chars:
+        return None
+    return chars
+
+
 def scrub(line: str | Column, patterns: Iterable[str]) -> Column:
-    """Replace every match of each regex with one space, pattern after pattern."""
+    """Replace every match of each regex with one space, pattern after pattern.
+
+    Consecutive patterns that each match a single character of a fixed set
+    are applied together as one ``translate`` pass: replacing by a space can
+    never create a match for such a pattern, so the result is the same as
+    applying them one by one, in a fraction of the time.
+    """
     out = col_of(line)
+    pending = ""
     for p in patterns:
+        chars = literal_char_set(p)
+        if chars is not None:
+            pending += chars
+            continue
+        if pending:
+            out = F.translate(out, pending, " " * len(pending))
+            pending = ""
         out = F.regexp_replace(out, F.lit(p), F.lit(" "))
+    if pending:
+        out = F.translate(out, pending, " " * len(pending))
     return out
 
 

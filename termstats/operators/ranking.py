@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termstats.session import materialize
+
 
 def listing_order(cnt: str = "cnt", word: str = "word") -> list[Column]:
     return [F.col(cnt).desc(), F.col(word).asc()]
@@ -98,7 +100,10 @@ def positions(
     keys = _keys(by)
     n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     sort_keys = [F.col(k).asc() for k in keys] + list(order)
-    tagged = (
+    # The numbering is read twice (segment sizes, then offsets); a reliable
+    # checkpoint fixes the partition contents so both reads agree even if
+    # the range bounds would be sampled again after a failure.
+    tagged = materialize(
         df.repartitionByRange(n, *sort_keys)
         .sortWithinPartitions(*sort_keys)
         .withColumn("_pid", F.spark_partition_id())

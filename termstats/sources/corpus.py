@@ -26,7 +26,10 @@ def spread(df: DataFrame, keys: list[str] | None = None, min_partitions: int | N
     if df.rdd.getNumPartitions() >= (min_partitions or cores):
         return df
     want = min_partitions or 2 * cores
-    return df.repartition(want, *(keys or df.columns))
+    # Hash a precomputed 64-bit key, so the key columns themselves are not
+    # shuffled unless later steps need them.
+    hashed = df.withColumn("_spread", F.xxhash64(*(keys or df.columns)))
+    return hashed.repartition(want, "_spread").drop("_spread")
 
 
 def read_text_corpus(spark: SparkSession, path: str | list[str], recursive: bool = False) -> DataFrame:
