@@ -57,13 +57,39 @@ def rules_from_tables(
     """Token rules whose lists come from the ``skip_patterns`` and ``stop_lists`` tables.
 
     Both tables are small configuration tables; their selected rows are
-    collected once (with a size check) and ordered on the driver.
+    collected once (with a size check) and ordered on the driver. The loaded
+    lists are remembered for as long as both tables keep the same file status
+    (size and modification time), so repeated queries skip the reload.
     """
-    patterns = patterns_in_order(skip_pattern_table(spark, data_dir), skip_files)
-    words = stop_word_lines(stop_list_table(spark, data_dir), stop_lists, drop_last_line)
+    key = (
+        _table_stamp(spark, data_dir, "skip_patterns"),
+        _table_stamp(spark, data_dir, "stop_lists"),
+        tuple(skip_files),
+        tuple(stop_lists),
+        drop_last_line,
+    )
+    if key not in _LISTS:
+        patterns = patterns_in_order(skip_pattern_table(spark, data_dir), skip_files)
+        words = stop_word_lines(stop_list_table(spark, data_dir), stop_lists, drop_last_line)
+        _LISTS[key] = (patterns, words)
+    patterns, words = _LISTS[key]
     return TokenRules(case_sensitive=case_sensitive, skip_patterns=patterns, stop_words=words, min_bytes=min_bytes)
 
 
+_LISTS: dict[tuple, tuple[tuple[str, ...], tuple[str, ...]]] = {}
+
+
+def _table_stamp(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Path, size and modification time of a table's file or folder, as seen by the cluster file system."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    status = fs.getFileStatus(hpath)
+    return (path, int(summary.getLength()), int(summary.getFileCount()), int(status.getModificationTime()))
+
+
 def _collect_bounded(df: DataFrame, limit: int, what: str) -> list:
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
