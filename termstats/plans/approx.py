@@ -42,28 +42,27 @@ def approx_distinct_by_work(kept: DataFrame, rsd: float = DISTINCT_RSD) -> DataF
     return per_work.unionByName(corpus)
 
 
-def _prune(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (capacity+1)-th largest count and keep positives."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
 def heavy_hitter_summaries(words: DataFrame, capacity: int = HEAVY_HITTER_CAPACITY, col: str = "word") -> DataFrame:
     """One Misra-Gries summary per task: ``(word, est)`` rows, at most ``capacity`` per task.
 
     Each Arrow batch is counted with pandas and folded into the running
-    summary, so a task holds at most ``capacity`` counters plus one batch.
+    summary: counts are added, and when more than ``capacity`` remain the
+    (capacity+1)-th largest is subtracted from all and non-positive ones are
+    dropped. A task holds at most ``capacity`` counters plus one batch. The
+    task function is self-contained, so executors need only pandas.
     """
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
+        import pandas
+
+        summary = pandas.Series(dtype="int64")
         for batch in batches:
-            counts = batch[col].value_counts()
-            summary = _prune(summary.add(counts, fill_value=0).astype("int64"), capacity)
-        yield pd.DataFrame({"word": summary.index.astype(object), "est": summary.values.astype("int64")})
+            summary = summary.add(batch[col].value_counts(), fill_value=0).astype("int64")
+            if len(summary) > capacity:
+                cut = summary.nlargest(capacity + 1).iloc[-1]
+                summary = summary - cut
+                summary = summary[summary > 0]
+        yield pandas.DataFrame({"word": summary.index.astype(object), "est": summary.values.astype("int64")})
 
     return words.select(F.col(col)).mapInPandas(summarize, schema="word string, est long")
 
