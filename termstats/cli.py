@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 
 from termstats.operators.rules import TokenRules
 from termstats.plans import jobs
-from termstats.sources.corpus import read_text_corpus
+from termstats.sources.corpus import read_text_corpus, spread
 from termstats.sources.lists import collect_patterns, collect_stop_words, load_skip_patterns, load_stop_words
 
 
@@ -61,7 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"termstats-{args.job}").getOrCreate()
     rules = rules_from_files(spark, args)
-    lines = spark.read.parquet(args.input) if args.table else read_text_corpus(spark, args.input)
+    lines = spread(spark.read.parquet(args.input)) if args.table else read_text_corpus(spark, args.input)
     mode = "overwrite" if args.overwrite else "errorifexists"
     if args.job == "both":
         result = jobs.run_combined_job(lines, rules, args.outputs[0], k=args.k, mode=mode)

@@ -29,8 +29,15 @@ STANDARD_K = 100
 KEPT_COLUMNS = ["work", "path", "mtime", "arrived_at", "byte_pos", "token_no", "word"]
 
 
-def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "corpus_lines")
+def corpus_lines(spark: SparkSession, data_dir: str, spread_scan: bool = True) -> DataFrame:
+    """The ``corpus_lines`` table.
+
+    With ``spread_scan`` a scan with fewer splits than cores is spread by a
+    hash of (path, byte_pos) before any regex work; queries that only group
+    raw lines read it as it is.
+    """
+    lines = read_table(spark, data_dir, "corpus_lines")
+    return spread(lines, ["path", "byte_pos"]) if spread_scan else lines
 
 
 def skip_pattern_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +130,8 @@ def standard_rules(spark: SparkSession, data_dir: str) -> TokenRules:
 
 
 def line_rows(lines: DataFrame) -> DataFrame:
-    """Rows of a line table with ``work``, hidden works dropped, spread over the cores."""
-    keys = [c for c in ("path", "byte_pos") if c in lines.columns]
-    return spread(corpus_line_rows(lines), keys or None)
+    """Rows of a line table with ``work``; hidden works are dropped."""
+    return corpus_line_rows(lines)
 
 
 def kept_rows(lines: DataFrame, rules: TokenRules, numbered: bool = True, keep_line: bool = False) -> DataFrame:

@@ -578,6 +578,29 @@ STREAM_RESULTS = {
     "daily_arrival_word_counts": DAILY_ARRIVAL_WORD_COUNTS_SQL,
 }
 
+_DOCUMENT_KEPT = r"""
+WITH lines AS (
+  SELECT source, unnest(regexp_split_to_array(text, '\r\n?|\n')) AS line FROM documents),
+toks AS (
+  SELECT source, unnest(regexp_extract_all(
+    regexp_replace(lower(line), '[[:punct:]]', ' ', 'g'), '[^ \t\n\r\f]+')) AS word FROM lines),
+kept AS (
+  SELECT * FROM toks WHERE NOT regexp_full_match(word, '[-+]?[0-9]*') AND strlen(word) >= 3 AND word NOT IN (
+    'the', 'of', 'and', 'that', 'for', 'was', 'with', 'this', 'are', 'que', 'des', 'die', 'der', 'und'))
+"""
+
+DOCUMENT_TOP_WORDS_SQL = _DOCUMENT_KEPT + """
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, word) AS BIGINT) AS rank, word, cnt
+FROM (SELECT word, CAST(count(*) AS BIGINT) AS cnt FROM kept GROUP BY word) ORDER BY cnt DESC, word LIMIT 100
+"""
+
+DOCUMENT_SOURCE_TOP_WORDS_SQL = _DOCUMENT_KEPT + """
+SELECT source, rank, word, cnt FROM (
+  SELECT source, CAST(row_number() OVER (PARTITION BY source ORDER BY cnt DESC, word) AS BIGINT) AS rank, word, cnt
+  FROM (SELECT source, word, CAST(count(*) AS BIGINT) AS cnt FROM kept GROUP BY source, word))
+WHERE rank <= 100
+"""
+
 # Query name -> SQL, for every query whose result DuckDB can state.
 BY_QUERY = {
     "kept_tokens": KEPT_TOKENS_SQL,
@@ -634,4 +657,6 @@ BY_QUERY = {
     "genre_naive_bayes": GENRE_NAIVE_BAYES_SQL,
     "genre_leave_one_out": GENRE_LEAVE_ONE_OUT_SQL,
     "listing_round_trip": LISTING_ROUND_TRIP_SQL,
+    "document_top_words": DOCUMENT_TOP_WORDS_SQL,
+    "document_source_top_words": DOCUMENT_SOURCE_TOP_WORDS_SQL,
 }

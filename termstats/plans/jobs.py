@@ -158,9 +158,14 @@ def work_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_words_by_source(work_counts(spark, data_dir), C.STANDARD_K)
 
 
+def stored_work_counts(spark: SparkSession, data_dir: str, rules: TokenRules | None = None) -> DataFrame:
+    """Per-work counts computed once and stored in the checkpoint folder, for queries that read them twice."""
+    return materialize(work_counts(spark, data_dir, rules))
+
+
 def corpus_and_work_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both rankings from one scan: per-work counts summed by word for the corpus."""
-    by_work = work_counts(spark, data_dir)
+    """Both rankings from one scan: per-work counts stored once, summed by word for the corpus."""
+    by_work = stored_work_counts(spark, data_dir)
     corpus = corpus_counts_from_source_counts(by_work)
     return both_levels(top_words(corpus, C.STANDARD_K), top_words_by_source(by_work, C.STANDARD_K))
 

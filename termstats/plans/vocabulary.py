@@ -19,7 +19,7 @@ from termstats.operators.counts import word_counts
 from termstats.operators.ranking import listing_order, positions, top_words, top_words_by_source, top_words_with_ties
 from termstats.operators.rules import TokenRules
 from termstats.plans import catalog as C
-from termstats.plans.jobs import corpus_counts, work_counts
+from termstats.plans.jobs import corpus_counts, stored_work_counts, work_counts
 
 # Stop lists that name a language, in the order that breaks ties.
 LANGUAGE_LISTS = [("english.txt", "en"), ("french.txt", "fr"), ("german.txt", "de"), ("spanish.txt", "es")]
@@ -321,11 +321,11 @@ def kept_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return document_frequency(work_counts(spark, data_dir))
+    return document_frequency(stored_work_counts(spark, data_dir))
 
 
 def stop_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stop_candidates(work_counts(spark, data_dir))
+    return stop_candidates(stored_work_counts(spark, data_dir))
 
 
 def corpus_hapax_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,9 +355,11 @@ def work_top_words_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_lookup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup of the corpus rank 1, 10 and 100 words and one absent word."""
-    top = {r["rank"]: r["word"] for r in top_words(corpus_counts(spark, data_dir), C.STANDARD_K).collect()}
+    by_work = stored_work_counts(spark, data_dir)
+    corpus = by_work.groupBy("word").agg(F.sum("cnt").cast("long").alias("cnt"))
+    top = {r["rank"]: r["word"] for r in top_words(corpus, C.STANDARD_K).collect()}
     words = [top[r] for r in (1, 10, 100) if r in top] + ["zzzq"]
-    return lookup(work_counts(spark, data_dir), words)
+    return lookup(by_work, words)
 
 
 def word_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,7 +375,7 @@ def language_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    return genre_top(work_counts(spark, data_dir), C.works_table(spark, data_dir))
+    return genre_top(stored_work_counts(spark, data_dir), C.works_table(spark, data_dir))
 
 
 def lang_from_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:

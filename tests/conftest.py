@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["corpus_lines", "skip_patterns", "stop_lists", "works"]
+TABLES = ["corpus_lines", "skip_patterns", "stop_lists", "works", "documents"]
 
 
 def data_root() -> str:
