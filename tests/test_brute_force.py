@@ -146,6 +146,6 @@ def test_sampled_top_words_scale_the_sample(spark):
     assert rows and all(r.est_cnt == round(r.sample_cnt / 0.1) for r in rows)
 
 
-def test_kept_tokens_oracle_row_count(spark):
+def test_kept_tokens_row_count_matches_duckdb(spark):
     data_dir = corpus_dir("sf0.001")
     assert C.kept_tokens(spark, data_dir).count() == len(duck_rows(data_dir, duckdb_sql.KEPT_TOKENS_SQL))
