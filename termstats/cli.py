@@ -3,9 +3,15 @@
     python -m termstats corpus  INPUT LISTING REPORT [--skip F ...] [--stop FILE] [options]
     python -m termstats works   INPUT LISTING REPORT [--skip F ...] [--stop FILE] [options]
     python -m termstats both    INPUT OUTPUT_ROOT    [--skip F ...] [--stop FILE] [options]
+    python -m termstats view    MODULE.FUNCTION DATA_DIR OUTPUT [--overwrite]
+    python -m termstats stream  JOB SOURCE_DIR DATA_DIR CHECKPOINT OUTPUT [--continuous]
 
 INPUT is a folder of text files (one work per file), or with ``--table`` a
-Parquet table of ``(path, line)`` rows such as ``corpus_lines``. Skip files
+Parquet table of ``(path, line)`` rows such as ``corpus_lines``. ``view`` runs
+one query of ``termstats.plans`` (e.g. ``vocabulary.word_document_frequency``)
+over a corpus folder of Parquet tables and writes its rows as Parquet.
+``stream`` runs a streaming job of ``termstats.streaming.jobs`` over the files
+landing in SOURCE_DIR, with the standard rules of DATA_DIR's list tables. Skip files
 hold one Java regex per line; the stop file one word per line. Outputs that
 exist make the job fail unless ``--overwrite`` is given.
 """
@@ -13,6 +19,7 @@ exist make the job fail unless ``--overwrite`` is given.
 from __future__ import annotations
 
 import argparse
+import importlib
 import json
 import sys
 
@@ -57,7 +64,44 @@ def validate_patterns(spark: SparkSession, patterns) -> None:
             raise ValueError(f"skip pattern does not compile: {p!r}") from e
 
 
+def run_view(spark: SparkSession, argv: list[str]) -> int:
+    p = argparse.ArgumentParser(prog="termstats view")
+    p.add_argument("query", help="MODULE.FUNCTION of termstats.plans")
+    p.add_argument("data_dir")
+    p.add_argument("output")
+    p.add_argument("--overwrite", action="store_true")
+    a = p.parse_args(argv)
+    module_name, _, function_name = a.query.partition(".")
+    module = importlib.import_module(f"termstats.plans.{module_name}")
+    view = getattr(module, function_name)
+    view(spark, a.data_dir).write.mode("overwrite" if a.overwrite else "errorifexists").parquet(a.output)
+    return 0
+
+
+def run_stream(spark: SparkSession, argv: list[str]) -> int:
+    from termstats.plans.catalog import standard_rules
+    from termstats.streaming import jobs as streams
+
+    p = argparse.ArgumentParser(prog="termstats stream")
+    p.add_argument("job", choices=sorted(streams.JOBS))
+    p.add_argument("source_dir")
+    p.add_argument("data_dir")
+    p.add_argument("checkpoint")
+    p.add_argument("output")
+    p.add_argument("--files-per-batch", type=int, default=4)
+    p.add_argument("--continuous", action="store_true", help="keep running, polling for new files")
+    a = p.parse_args(argv)
+    q = streams.start(spark, a.job, a.source_dir, standard_rules(spark, a.data_dir), a.checkpoint, a.output,
+                      a.files_per_batch, available_now=not a.continuous)
+    q.awaitTermination()
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = list(sys.argv[1:] if argv is None else argv)
+    if argv and argv[0] in ("view", "stream"):
+        spark = SparkSession.builder.appName(f"termstats-{argv[0]}").getOrCreate()
+        return run_view(spark, argv[1:]) if argv[0] == "view" else run_stream(spark, argv[1:])
     args = build_parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"termstats-{args.job}").getOrCreate()
     rules = rules_from_files(spark, args)

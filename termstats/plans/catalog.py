@@ -97,7 +97,8 @@ def _table_stamp(spark: SparkSession, data_dir: str, name: str) -> tuple:
     return (path, int(summary.getLength()), int(summary.getFileCount()), int(status.getModificationTime()))
 
 
-def _collect_bounded(df: DataFrame, limit: int, what: str) -> list:
+def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
+    """Rows of a small table, failing instead of pulling more than ``limit`` rows to the driver."""
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError(f"more than {limit} rows of {what}")
@@ -107,7 +108,7 @@ def _collect_bounded(df: DataFrame, limit: int, what: str) -> list:
 def patterns_in_order(table: DataFrame, files: Sequence[str]) -> tuple[str, ...]:
     """Distinct non-empty patterns of the named files: file order, then line order, first occurrence kept."""
     sel = table.where(F.col("pattern_file").isin(list(files))).select("pattern_file", "line_no", "pattern")
-    rows = {(r[0], r[1]): r[2] for r in _collect_bounded(sel, MAX_PATTERNS, "skip patterns")}
+    rows = {(r[0], r[1]): r[2] for r in collect_bounded(sel, MAX_PATTERNS, "skip patterns")}
     rank = {f: i for i, f in enumerate(files)}
     ordered = [rows[key] for key in sorted(rows, key=lambda fk: (rank[fk[0]], fk[1]))]
     return tuple(dict.fromkeys(p for p in ordered if p))
@@ -116,7 +117,7 @@ def patterns_in_order(table: DataFrame, files: Sequence[str]) -> tuple[str, ...]
 def stop_word_lines(table: DataFrame, lists: Sequence[str], drop_last_line: bool = False) -> tuple[str, ...]:
     """Words of the named stop lists exactly as written, optionally without each list's last line."""
     sel = table.where(F.col("list_name").isin(list(lists))).select("list_name", "line_no", "word")
-    rows = {(r[0], r[1]): r[2] for r in _collect_bounded(sel, MAX_STOP_WORDS, "stop words")}
+    rows = {(r[0], r[1]): r[2] for r in collect_bounded(sel, MAX_STOP_WORDS, "stop words")}
     if drop_last_line:
         last: dict[str, int] = {}
         for name, line_no in rows:

@@ -180,7 +180,7 @@ def stop_list_languages(stop_lists: DataFrame) -> DataFrame:
 def guess_language(lines: DataFrame, rules: TokenRules, stop_lists: DataFrame, works: DataFrame) -> DataFrame:
     """Per work: the language whose stop list its tokens hit most, against the catalog language."""
     lang_words = stop_list_languages(stop_lists)
-    listed = [r["word"] for r in lang_words.select("word").distinct().collect()]
+    listed = [r["word"] for r in C.collect_bounded(lang_words.select("word").distinct(), C.MAX_STOP_WORDS, "stop words")]
     tokens = C.non_numeric_rows(lines, rules)
     per_work = tokens.groupBy("work").agg(F.count(F.lit(1)).alias("_tokens"))
     hits = (

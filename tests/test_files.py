@@ -158,3 +158,44 @@ def test_invalid_skip_pattern_is_refused(spark, tmp_path):
     f = write(tmp_path, "broken.txt", "[a-\n")
     with pytest.raises(ValueError, match="does not compile"):
         cli.main(["corpus", str(tmp_path), str(tmp_path / "l"), str(tmp_path / "r"), "--skip", f])
+
+
+def test_corpus_job_reads_a_table_of_lines(spark, mini, capsys):
+    rows = [(f"/shelf/{name}", line) for name, text in MINI.items() for line in text.splitlines()]
+    table = str(mini / "lines.parquet")
+    spark.createDataFrame(rows, "path string, line string").write.parquet(table)
+    out = mini / "table_out"
+    args = ["corpus", table, str(out / "listing"), str(out / "report"), "-k", "3", "--table",
+            "--skip", str(mini / "punct.txt"), "--stop", str(mini / "stop.txt")]
+    assert cli.main(args) == 0
+    assert '"input_words": 23' in capsys.readouterr().out
+    assert read_parts(str(out / "report")) == "1: red,4\n2: hen,3\n3: owl,3\n"
+
+
+def test_view_command_writes_a_query(spark, tmp_path):
+    from conftest import corpus_dir
+    from termstats.plans.vocabulary import word_length_distribution
+
+    data_dir = corpus_dir("sf0.001")
+    out = str(tmp_path / "lengths")
+    assert cli.main(["view", "vocabulary.word_length_distribution", data_dir, out]) == 0
+    written = sorted(map(tuple, spark.read.parquet(out).collect()))
+    assert written == sorted(map(tuple, word_length_distribution(spark, data_dir).collect()))
+
+
+def test_stream_command_counts_landed_files(spark, tmp_path):
+    import datetime as dt
+
+    from conftest import corpus_dir
+    from termstats.streaming.serving import read_serving
+
+    landing = tmp_path / "landing"
+    rows = [("/c/a.txt", dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2), 0, "Red fox, red hen."),
+            ("/c/b.txt", dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 3), 0, "Owl and red owl")]
+    schema = "path string, mtime timestamp, arrived_at timestamp, byte_pos bigint, line string"
+    spark.createDataFrame(rows, schema).write.parquet(str(landing / "batch=0"))
+    out = str(tmp_path / "serving")
+    args = ["stream", "word_counts", str(landing), corpus_dir("sf0.001"), str(tmp_path / "ckpt"), out]
+    assert cli.main(args) == 0
+    counts = {r.word: r.cnt for r in read_serving(spark, out).collect()}
+    assert counts == {"red": 3, "fox": 1, "hen": 1, "owl": 2}

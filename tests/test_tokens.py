@@ -101,3 +101,31 @@ def test_k_larger_than_vocabulary(spark):
     lines = spark.createDataFrame([("a", "alpha beta beta")], "work string, line string")
     ranked = top_words(word_counts(kept_words(lines, TokenRules())), 100).orderBy("rank").collect()
     assert [(r.rank, r.word) for r in ranked] == [(1, "beta"), (2, "alpha")]
+
+
+def test_byte_order_mark_dropped_only_at_file_start(spark):
+    bom = "\ufeff"
+    df = spark.createDataFrame([(0, bom + "alpha"), (40, bom + "beta")], "byte_pos long, line string")
+    out = kept_words(df, TokenRules(), byte_pos="byte_pos")
+    assert sorted(r.word for r in out.collect()) == ["alpha", bom + "beta"]
+
+
+def test_number_rule_is_anchored_to_the_whole_token(spark):
+    # A digit run followed by a line separator is not a number token.
+    assert kept(spark, "12\u2028 007 +12 -") == ["12\u2028"]
+    assert kept(spark, "--5 5-5 +-1") == ["--5", "5-5", "+-1"]
+
+
+def test_translate_fast_path_matches_regex_chain(spark):
+    from pyspark.sql import functions as F
+
+    from termstats.functions.text import scrub
+
+    patterns = (r"\p{Punct}", "[“”‘’]", "o'c", "«|»", r"\.", "- ")
+    line = "«O'clock» said—“I’m” a.b - c, d!"
+    df = spark.createDataFrame([(line,)], "line string")
+    chained = df.select(F.col("line").alias("s"))
+    for p in patterns:
+        chained = chained.select(F.regexp_replace("s", p, " ").alias("s"))
+    fast = df.select(scrub("line", patterns).alias("s"))
+    assert fast.first().s == chained.first().s
