@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from termstats.session import materialize
 
 
+# Largest segment table of ``positions`` that is broadcast.
+BROADCAST_SEGMENTS = 1_000_000
+
+
 def listing_order(cnt: str = "cnt", word: str = "word") -> list[Column]:
     return [F.col(cnt).desc(), F.col(word).asc()]
 
@@ -118,8 +122,9 @@ def positions(
     cond = F.col("_pid") == F.col("_seg_pid")
     for k in keys:
         cond = cond & F.col(k).eqNullSafe(F.col(f"_seg_{k}"))
-    if not keys:
-        # One segment per partition: the table is bounded by the partition count.
+    # One row per (partition, group) segment: at most partitions + groups rows.
+    # Broadcast it when that count is known to be small; otherwise join by shuffle.
+    if not keys or seg.count() <= BROADCAST_SEGMENTS:
         seg = F.broadcast(seg)
     out = tagged.join(seg, cond).drop("_seg_pid", *[f"_seg_{k}" for k in keys])
     pos = (F.col("_local") - F.col("_start") + F.col("_offset") + 1).cast("long")
