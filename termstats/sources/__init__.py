@@ -6,6 +6,7 @@ from termstats.sources.corpus import (
     read_corpus_lines,
     read_table,
     read_text_corpus,
+    scan_lines,
     spread,
     tag_source,
 )
@@ -33,6 +34,7 @@ __all__ = [
     "read_corpus_lines",
     "read_table",
     "read_text_corpus",
+    "scan_lines",
     "scan_listing",
     "skip_patterns_from_table",
     "spread",
