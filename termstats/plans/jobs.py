@@ -27,6 +27,7 @@ from termstats.plans import catalog as C
 from termstats.session import materialize
 from termstats.sinks.files import (
     report,
+    save_counts,
     report_by_source,
     write_listing,
     write_listing_by_source,
@@ -105,13 +106,18 @@ def run_combined_job(
 ) -> JobResult:
     """Both rankings from one scan: per-work counts stored once, summed for the corpus.
 
-    Under ``output_root`` it writes ``corpus_listing``, ``work_listing``,
-    ``corpus_report`` and ``work_report``.
+    Under ``output_root`` it writes ``work_counts`` (the stored count table,
+    Parquet), ``corpus_listing``, ``work_listing``, ``corpus_report`` and
+    ``work_report``; without it the counts go to the checkpoint folder.
     """
     if "byte_pos" not in lines.columns:
         lines = lines.withColumn("byte_pos", F.lit(None).cast("long"))
     kept, obs = tokens_with_metric(lines, rules)
-    by_work = materialize(word_counts_by_source(kept, "work"))
+    counted = word_counts_by_source(kept, "work")
+    if output_root:
+        by_work = save_counts(counted, f"{output_root.rstrip('/')}/work_counts", mode=mode)
+    else:
+        by_work = materialize(counted)
     input_words = obs.get.get("input_words")
     corpus = corpus_counts_from_source_counts(by_work)
     corpus_top = top_words(corpus, k)

@@ -199,3 +199,14 @@ def test_stream_command_counts_landed_files(spark, tmp_path):
     assert cli.main(args) == 0
     counts = {r.word: r.cnt for r in read_serving(spark, out).collect()}
     assert counts == {"red": 3, "fox": 1, "hen": 1, "owl": 2}
+
+
+def test_both_job_stores_reusable_counts(spark, mini):
+    from termstats.plans.jobs import run_combined_job
+
+    out = mini / "both_counts"
+    rules = TokenRules(skip_patterns=(r"\p{Punct}",), stop_words=("the", "and"))
+    result = run_combined_job(read_text_corpus(spark, str(mini / "corpus")), rules, str(out))
+    assert result.input_words == 23
+    stored = {(r.work, r.word): r.cnt for r in spark.read.parquet(str(out / "work_counts")).collect()}
+    assert stored[("a.txt", "red")] == 4 and sum(stored.values()) == 17
