@@ -28,7 +28,14 @@ from pyspark.sql import SparkSession
 from termstats.operators.rules import TokenRules
 from termstats.plans import jobs
 from termstats.sources.corpus import read_text_corpus, spread
-from termstats.sources.lists import collect_patterns, collect_stop_words, load_skip_patterns, load_stop_words
+from termstats.sources.lists import (
+    collect_patterns,
+    collect_stop_words,
+    load_skip_patterns,
+    load_stop_words,
+    pattern_file_rows,
+    require_compilable,
+)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -48,22 +55,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def rules_from_files(spark: SparkSession, args: argparse.Namespace) -> TokenRules:
+    if args.skip:
+        # Refuse the run before any corpus data is read, naming file and line.
+        require_compilable(pattern_file_rows(spark, args.skip))
     patterns = collect_patterns(load_skip_patterns(spark, args.skip)) if args.skip else ()
-    validate_patterns(spark, patterns)
     words = collect_stop_words(load_stop_words(spark, args.stop, args.drop_last_stop_line)) if args.stop else ()
     return TokenRules(args.case_sensitive, patterns, words, args.min_bytes)
 
 
-def validate_patterns(spark: SparkSession, patterns) -> None:
-    """Refuse patterns the JVM's regex compiler rejects, before any data is read."""
-    compiler = spark.sparkContext._jvm.java.util.regex.Pattern
-    for p in patterns:
-        try:
-            compiler.compile(p)
-        except Exception as e:
-            raise ValueError(f"skip pattern does not compile: {p!r}") from e
-
-
 def run_view(spark: SparkSession, argv: list[str]) -> int:
     p = argparse.ArgumentParser(prog="termstats view")
     p.add_argument("query", help="MODULE.FUNCTION of termstats.plans")

@@ -136,6 +136,13 @@ def scrub(line: str | Column, patterns: Iterable[str]) -> Column:
     return out
 
 
+def regex_compiles(pattern: str | Column) -> Column:
+    """True when the JVM's regex compiler (the one the scrub uses) accepts the pattern."""
+    return F.call_function(
+        "try_reflect", F.lit("java.util.regex.Pattern"), F.lit("compile"), col_of(pattern)
+    ).isNotNull()
+
+
 def split_tokens(line: str | Column) -> Column:
     """Array of the whitespace-delimited tokens of a line; null for a null line."""
     return F.regexp_extract_all(col_of(line), F.lit(TOKEN_PATTERN), 0)

@@ -18,7 +18,7 @@ from termstats.functions import text as T
 from termstats.operators.rules import TokenRules
 from termstats.operators.tokens import kept_word_array, kept_words, non_numeric_tokens, prepare_line
 from termstats.sources.corpus import corpus_line_rows, read_table, spread
-from termstats.sources.lists import MAX_PATTERNS, MAX_STOP_WORDS
+from termstats.sources.lists import MAX_PATTERNS, MAX_STOP_WORDS, require_compilable
 
 STANDARD_SKIP_FILES = ("punctuation.txt",)
 STANDARD_STOP_LISTS = ("short.txt",)
@@ -76,7 +76,11 @@ def rules_from_tables(
         drop_last_line,
     )
     if key not in _LISTS:
-        patterns = patterns_in_order(skip_pattern_table(spark, data_dir), skip_files)
+        table = skip_pattern_table(spark, data_dir)
+        require_compilable(
+            table.where(F.col("pattern_file").isin(list(skip_files))).select("pattern_file", "line_no", "pattern")
+        )
+        patterns = patterns_in_order(table, skip_files)
         words = stop_word_lines(stop_list_table(spark, data_dir), stop_lists, drop_last_line)
         _LISTS[key] = (patterns, words)
     patterns, words = _LISTS[key]

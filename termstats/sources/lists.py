@@ -49,6 +49,27 @@ def _file_lines(spark: SparkSession, paths: Sequence[str], drop_last_line: bool
     return out
 
 
+def require_compilable(rows: DataFrame) -> None:
+    """Fail, naming file and line, if a non-empty pattern of ``(pattern_file, line_no, pattern)`` rows does not compile."""
+    bad = (
+        rows.where((F.col("pattern") != "") & ~T.regex_compiles(F.col("pattern")))
+        .orderBy("pattern_file", "line_no")
+        .limit(1)
+        .collect()
+    )
+    if bad:
+        r = bad[0]
+        raise ValueError(f"skip pattern file {r.pattern_file} line {r.line_no} does not compile: {r.pattern!r}")
+
+
+def pattern_file_rows(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``(pattern_file, line_no, pattern)`` rows of pattern files, exactly as written."""
+    names = F.create_map(*[x for i, p in enumerate(paths) for x in (F.lit(i), F.lit(p))])
+    return _file_lines(spark, list(paths)).select(
+        names[F.col("file_order")].alias("pattern_file"), "line_no", F.col("line").alias("pattern")
+    )
+
+
 def distinct_patterns(rows: DataFrame) -> DataFrame:
     """``(seq, pattern)``: non-empty patterns at their first occurrence, numbered from 1.
 

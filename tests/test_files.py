@@ -156,7 +156,7 @@ def test_unparseable_listing_line_fails(spark, tmp_path):
 
 def test_invalid_skip_pattern_is_refused(spark, tmp_path):
     f = write(tmp_path, "broken.txt", "[a-\n")
-    with pytest.raises(ValueError, match="does not compile"):
+    with pytest.raises(ValueError, match=r"broken\.txt line 1 does not compile"):
         cli.main(["corpus", str(tmp_path), str(tmp_path / "l"), str(tmp_path / "r"), "--skip", f])
 
 
