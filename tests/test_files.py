@@ -210,3 +210,19 @@ def test_both_job_stores_reusable_counts(spark, mini):
     assert result.input_words == 23
     stored = {(r.work, r.word): r.cnt for r in spark.read.parquet(str(out / "work_counts")).collect()}
     assert stored[("a.txt", "red")] == 4 and sum(stored.values()) == 17
+
+
+def test_range_split_listing_keeps_order_across_part_files(spark, tmp_path):
+    from termstats.sinks import write_listing_by_source
+
+    # One dominant work and a few small ones, with ties broken by word.
+    rows = [("big.txt", f"w{i:04d}", 1 + (i % 7)) for i in range(2000)]
+    rows += [(f"s{j}.txt", f"x{i}", i + 1) for j in range(3) for i in range(5)]
+    counts = spark.createDataFrame(rows, "work string, word string, cnt long").repartition(9)
+    out = str(tmp_path / "listing")
+    write_listing_by_source(counts, out, one_file_per_work=False)
+    big_parts = sorted(glob.glob(os.path.join(out, "work=big.txt", "part-*")))
+    assert len(big_parts) > 1
+    lines = "".join(open(p, encoding="utf-8").read() for p in big_parts).splitlines()
+    expected = sorted((r for r in rows if r[0] == "big.txt"), key=lambda r: (-r[2], r[1]))
+    assert lines == [f"{c}\tbig.txt {w}" for _, w, c in expected]
