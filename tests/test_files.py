@@ -220,7 +220,14 @@ def test_range_split_listing_keeps_order_across_part_files(spark, tmp_path):
     rows += [(f"s{j}.txt", f"x{i}", i + 1) for j in range(3) for i in range(5)]
     counts = spark.createDataFrame(rows, "work string, word string, cnt long").repartition(9)
     out = str(tmp_path / "listing")
-    write_listing_by_source(counts, out, one_file_per_work=False)
+    # Tiny test data would be coalesced into one partition; keep the range split.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        write_listing_by_source(counts, out, one_file_per_work=False)
+    finally:
+        spark.conf.set(key, before)
     big_parts = sorted(glob.glob(os.path.join(out, "work=big.txt", "part-*")))
     assert len(big_parts) > 1
     lines = "".join(open(p, encoding="utf-8").read() for p in big_parts).splitlines()
