@@ -468,6 +468,15 @@ SELECT CAST(row_number() OVER (ORDER BY cnt DESC, word1, word2) AS BIGINT) AS ra
 FROM bg ORDER BY cnt DESC, word1, word2 LIMIT 100
 """
 
+WORK_TOP_BIGRAMS_SQL = KEPT_TOKENS_CTES + """
+, wb AS (SELECT a.work, a.word AS word1, b.word AS word2, CAST(count(*) AS BIGINT) AS cnt
+         FROM kept a JOIN kept b ON a.rid = b.rid AND b.token_no = a.token_no + 1 GROUP BY 1, 2, 3)
+SELECT work, rank, word1, word2, cnt FROM (
+  SELECT work, CAST(row_number() OVER (PARTITION BY work ORDER BY cnt DESC, word1, word2) AS BIGINT) AS rank,
+         word1, word2, cnt FROM wb)
+WHERE rank <= 20
+"""
+
 CORPUS_COLLOCATIONS_SQL = KEPT_TOKENS_CTES + _BIGRAMS + """
 , s AS (
   SELECT bg.word1, bg.word2, CAST(bg.cnt AS BIGINT) AS cnt,
@@ -652,6 +661,7 @@ BY_QUERY = {
     "sliding_week_top_words": SLIDING_WEEK_TOP_WORDS_SQL,
     "corpus_top_bigrams": CORPUS_TOP_BIGRAMS_SQL,
     "corpus_collocations": CORPUS_COLLOCATIONS_SQL,
+    "work_top_bigrams": WORK_TOP_BIGRAMS_SQL,
     "work_tfidf_top_terms": WORK_TFIDF_TOP_TERMS_SQL,
     "work_similarity_top": WORK_SIMILARITY_TOP_SQL,
     "genre_naive_bayes": GENRE_NAIVE_BAYES_SQL,

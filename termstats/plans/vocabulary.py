@@ -272,11 +272,11 @@ def sliding_week_top(kept: DataFrame, k: int = 10) -> DataFrame:
 
 
 def bigrams(lines: DataFrame, rules: TokenRules) -> DataFrame:
-    """``(word1, word2)`` for each pair of consecutive kept words of one input row."""
+    """``(work, word1, word2)`` for each pair of consecutive kept words of one input row."""
     lists = C.kept_word_lists(lines, rules)
     n = F.size("words")
     pairs = F.arrays_zip(F.slice("words", 1, n - 1).alias("word1"), F.slice("words", 2, n - 1).alias("word2"))
-    return lists.where(n >= 2).select(F.explode(pairs).alias("p")).select("p.word1", "p.word2")
+    return lists.where(n >= 2).select("work", F.explode(pairs).alias("p")).select("work", "p.word1", "p.word2")
 
 
 def bigram_counts(lines: DataFrame, rules: TokenRules) -> DataFrame:
@@ -288,6 +288,13 @@ def top_bigrams(lines: DataFrame, rules: TokenRules, k: int = 100) -> DataFrame:
     return top_words(bigram_counts(lines, rules), k, order=order)
 
 
+def top_bigrams_by_work(lines: DataFrame, rules: TokenRules, k: int = 20) -> DataFrame:
+    """Each work's k most frequent consecutive kept-word pairs: ``work, rank, word1, word2, cnt``."""
+    counts = bigrams(lines, rules).groupBy("work", "word1", "word2").agg(F.count(F.lit(1)).alias("cnt"))
+    order = [F.col("cnt").desc(), F.col("word1").asc(), F.col("word2").asc()]
+    return top_words_by_source(counts, k, order=order).select("work", "rank", "word1", "word2", "cnt")
+
+
 def collocations(lines: DataFrame, rules: TokenRules, min_count: int = 20, k: int = 100) -> DataFrame:
     """Bigrams seen at least ``min_count`` times ranked by pointwise mutual information."""
     pairs = bigram_counts(lines, rules)
@@ -421,5 +428,9 @@ def corpus_top_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_bigrams(C.corpus_lines(spark, data_dir), C.standard_rules(spark, data_dir))
 
 
+def work_top_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    return top_bigrams_by_work(C.corpus_lines(spark, data_dir), C.standard_rules(spark, data_dir))
+
+
 def corpus_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return collocations(C.corpus_lines(spark, data_dir), C.standard_rules(spark, data_dir))
