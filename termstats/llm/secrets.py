@@ -17,6 +17,7 @@ both samples nothing is; repeated rows are scanned each.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ LONG_STRING = r"((?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,})"
 ORDINARY = r"^[A-Za-z-]+$"
 #: Mean log-ratio of a string's letter pairs from which on it counts as random.
 LEAST_RATIO = 0.5
+PRIOR_PAIRS = 20
 
 OPEN, CLOSE, OTHER = "\x01", "\x02", "\x03"
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
@@ -69,12 +71,19 @@ def pair_ratios(samples: DataFrame) -> list[float] | None:
     """Log-ratio of every letter pair after its first letter, from ``value`` and ``is_random``; None without both kinds."""
     pairs = samples.where(F.length("value") > 1).select("is_random", F.explode(_pairs(F.col("value"))).alias("pair"))
     counts = {(r[0], r[1]): r[2] for r in pairs.groupBy("is_random", "pair").count().collect()}  # 2 x 128 x 128 rows at most
-    totals: dict[tuple[bool, int], int] = {}
-    for (kind, pair), n in counts.items():
-        totals[kind, pair // 128] = totals.get((kind, pair // 128), 0) + n
     if len({kind for kind, _ in counts}) < 2:
         return None
-    chance = lambda kind, pair: (counts.get((kind, pair), 0) + 0.5) / (totals.get((kind, pair // 128), 0) + 32)
+    first, second, total = Counter(), Counter(), Counter()
+    for (kind, pair), n in counts.items():
+        first[kind, pair // 128] += n
+        second[kind, pair % 128] += n
+        total[kind] += n
+
+    def chance(kind: bool, pair: int) -> float:
+        """Of the second letter after the first; rare pairs lean on how frequent the second letter is."""
+        alone = (second[kind, pair % 128] + 0.5) / (total[kind] + 64)
+        return (counts.get((kind, pair), 0) + PRIOR_PAIRS * alone) / (first[kind, pair // 128] + PRIOR_PAIRS)
+
     return [math.log(chance(True, pair) / chance(False, pair)) for pair in range(128 * 128)]
 
 
