@@ -16,6 +16,7 @@ score is 0; repeated rows are scored each; other columns are not read.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -169,19 +170,41 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     fits = F.pmod("key", F.lit(4)) > 0
     words = F.explode(F.split(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), WORD))
     counts = sample.where(fits).select(words.alias("word"), "toxic").where("word != ''").groupBy("word")
-    table = counts.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")).toArrow()
-    toxic, ordinary = (table[k].to_numpy().astype(np.float64) for k in ("toxic", "ordinary"))
-    nothing = np.zeros(0, np.uint64)
-    if not toxic.sum() or not ordinary.sum():
-        return Model(nothing, nothing, nothing, nothing)
-    model = fit(table["word"].combine_chunks(), toxic, ordinary)
-    held = sample.where(~fits).select("text", "toxic").toArrow()
-    raw = np.concatenate([np.zeros(0), *(_raw(texts, model) for texts in chunks(held["text"].combine_chunks()))])
+    counts = counts.agg(F.sum("toxic").cast("double").alias("toxic"), F.sum(1 - F.col("toxic")).cast("double").alias("ordinary"))
+    model = Model(*(np.zeros(0, kind) for kind in _KINDS))
+    for row in counts.coalesce(1).mapInArrow(_fit_sample, "part binary").toLocalIterator():
+        parts = pickle.loads(row.part)
+        model = Model(*(np.frombuffer(x, kind) for x, kind in zip(parts, _KINDS)))
+    if not len(model.grams):
+        return model
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in chunks(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([pa.array(_raw(texts, shared.value)), batch.column(1)[texts.rows]], names=["raw", "toxic"])
+
+    held = sample.where(~fits).select("text", F.col("toxic").cast("int")).mapInArrow(rate, "raw double, toxic int").toArrow()
     is_toxic = held["toxic"].to_numpy() > 0
-    model.slope, model.offset = _curve(raw, is_toxic) if 0 < is_toxic.sum() < len(is_toxic) else (10.0, -1.0)
+    model.slope, model.offset = _curve(held["raw"].to_numpy(), is_toxic) if 0 < is_toxic.sum() < len(is_toxic) else (10.0, -1.0)
     return model
 
 
+_KINDS = (np.uint64, np.float32, np.uint64, np.float32)
+
+
+def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fits in one task, since the sample is bounded, and keeps the work off the driver."""
+    rows = pa.Table.from_batches(batches) if (batches := list(batches)) else None
+    if rows is None:
+        return
+    toxic, ordinary = rows["toxic"].to_numpy(), rows["ordinary"].to_numpy()
+    if toxic.sum() and ordinary.sum():
+        model = fit(rows["word"].combine_chunks(), toxic, ordinary)
+        parts = [getattr(model, k).tobytes() for k in ("grams", "gram_ratio", "contexts", "context_ratio")]
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(parts)], pa.binary())], names=["part"])
+
+
 def part(divisor: int) -> Column:
     """The share of documents, by id, that a row belongs to."""
     return F.crc32(F.col("doc_id").cast("string")) % divisor
