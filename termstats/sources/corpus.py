@@ -33,7 +33,7 @@ def spread(df: DataFrame, keys: list[str] | None = None, min_partitions: int | N
 
 
 def scan_lines(spark: SparkSession, path: str | list[str], recursive: bool = False) -> DataFrame:
-    """Read every text file of a folder, one row per line: ``(path, line)``.
+    """Read every text file of a folder, one row per line: ``(path, line)``, with paths as the files are named.
 
     Lines end at LF, CR or CRLF; a leading byte order mark is removed and
     undecodable bytes become U+FFFD. Files whose names start with ``_`` or
@@ -42,7 +42,7 @@ def scan_lines(spark: SparkSession, path: str | list[str], recursive: bool = Fal
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
     raw = reader.text(path)
     return raw.select(
-        F.col("_metadata.file_path").alias("path"),
+        T.decode_file_name(F.col("_metadata.file_path")).alias("path"),
         T.decode_file_name(F.col("_metadata.file_name")).alias("_name"),
         F.make_valid_utf8(F.col("value")).alias("line"),
     ).where(~T.is_hidden_name("_name")).drop("_name")
@@ -51,15 +51,9 @@ def scan_lines(spark: SparkSession, path: str | list[str], recursive: bool = Fal
 def read_text_corpus(spark: SparkSession, path: str | list[str], recursive: bool = False) -> DataFrame:
     """Lines of a folder of text files tagged with their work: ``(path, work, line)``.
 
-    ``work`` is the decoded file name, kept exactly (spaces, ``+``, ``%``, case).
+    ``work`` is the file name, kept exactly (spaces, ``+``, ``%``, case).
     """
-    lines = scan_lines(spark, path, recursive)
-    return lines.select("path", decode_base_name("path").alias("work"), "line")
-
-
-def decode_base_name(path: str) -> F.Column:
-    """The file name of a ``file_path`` URI, percent-decoding undone."""
-    return T.decode_file_name(T.base_name(path))
+    return tag_source(scan_lines(spark, path, recursive)).select("path", "work", "line")
 
 
 def lines_from_texts(texts: DataFrame, text_col: str = "text", source_col: str = "source") -> DataFrame:
