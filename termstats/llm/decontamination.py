@@ -34,6 +34,10 @@ SHORTEST = 40
 #: Bytes of benchmark text that are compared at a time.
 BLOCK_BYTES = 4 << 20
 SIEVE_BITS = 22
+#: Bytes of items that are aligned together.
+ALIGNED_BYTES = 1 << 15
+#: Stands for the letters before and after a document; no UTF-8 text has this byte.
+OUTSIDE = np.uint8(255)
 
 FOLD = np.where(WHITE, np.uint8(32), LOWER)
 
@@ -70,26 +74,32 @@ def allowed(size: np.ndarray | int) -> np.ndarray | int:
     return np.where(size < SHORTEST, 0, size * EDIT_PERCENT // 100)
 
 
-def align(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int, int] | None:
-    """Fewest edits that turn the item into a part of the text, with the part's start and end.
+def align(items: np.ndarray, sizes: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fewest edits that turn each item into a part of its text, with the part's start and end.
 
-    ``text`` is the band's stretch of a document. None if more than ``most`` edits are needed.
+    Row r aligns ``items[r, :sizes[r]]`` with ``texts[r]`` along the diagonals on which
+    the longest item still ends inside the text; only these are computed.
     """
-    n = len(text)
-    steps = np.arange(n + 1)
-    cost, start = np.zeros(n + 1, np.int64), steps.copy()
-    for i, letter in enumerate(item, 1):
-        replaced = np.append(i, cost[:-1] + (text != letter))
-        dropped = cost + 1
-        origin = np.where(replaced <= dropped, np.append(0, start[:-1]), start)
+    width = texts.shape[1] - items.shape[1] + 1
+    steps = np.arange(width, dtype=np.int32)
+    cost = np.zeros((len(items), width), np.int32)
+    start = np.tile(steps, (len(items), 1))
+    found = np.zeros((3, len(items)), np.int64)
+    dropped, later = np.full_like(cost, 1 << 30), start.copy()
+    for i in range(items.shape[1]):
+        replaced = cost + (texts[:, i : i + width] != items[:, i : i + 1])
+        # A dropped item letter moves the path to the diagonal before.
+        dropped[:, :-1], later[:, :-1] = cost[:, 1:] + 1, start[:, 1:]
         best = np.minimum(replaced, dropped) - steps
-        least = np.minimum.accumulate(best)
-        source = np.maximum.accumulate(np.where(best == least, steps, 0))
-        cost, start = least + steps, origin[source]
-        if cost.min() > most:
-            return None
-    end = int(cost.argmin())
-    return (int(cost[end]), int(start[end]), end) if cost[end] <= most else None
+        least = np.minimum.accumulate(best, axis=1)
+        source = np.maximum.accumulate(np.where(best == least, steps, 0), axis=1)
+        cost = least + steps
+        start = np.take_along_axis(np.where(replaced <= dropped, start, later), source, 1)
+        done = np.flatnonzero(sizes == i + 1)
+        if len(done):
+            end = cost[done].argmin(axis=1)
+            found[:, done] = cost[done, end], start[done, end], end + i + 1
+    return found[0], found[1], found[2]
 
 
 def _matches(texts: Texts, items: Items) -> Iterator[tuple[int, int, int, int, int]]:
@@ -103,24 +113,33 @@ def _matches(texts: Texts, items: Items) -> Iterator[tuple[int, int, int, int, i
     hit = np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
     at = np.repeat(at, count)
     doc = np.searchsorted(texts.bounds, at, "right") - 1
-    item, diagonal = items.item[hit], at - items.place[hit] + len(data)
+    item = items.item[hit]
     sizes = np.diff(items.bounds)
     edits = allowed(sizes)
     needed = np.maximum(sizes + 1 - Q * (edits + 1), 1)
-    width = edits[item] + 1
-    band = diagonal // width
+    # An item with too few hits in the whole document has too few in every band.
+    _, pair, total = np.unique(doc * len(sizes) + item, return_inverse=True, return_counts=True)
+    enough = total[pair] >= needed[item]
+    doc, item, diagonal = doc[enough], item[enough], (at - items.place[hit])[enough]
+    band = diagonal // (edits[item] + 1)
     # A band and the next one together hold every diagonal range of this width.
     keys = np.stack([np.tile(doc, 2), np.tile(item, 2), np.concatenate([band, band - 1])])
     groups, votes = np.unique(keys, axis=1, return_counts=True) if keys.size else (keys, np.zeros(0))
-    last = None
-    for d, i, b in groups[:, votes >= needed[groups[1]]].T.tolist():
-        e = int(edits[i])
-        first = b * (e + 1) - len(data) - e
-        begin = max(first, texts.bounds[d])
-        stop = min(first + 4 * e + 2 + sizes[i], texts.bounds[d + 1])
-        found = align(items.data[items.bounds[i] : items.bounds[i + 1]], data[begin:stop], e)
-        if found:
-            place = (d, i, int(begin - texts.bounds[d]) + found[1], int(begin - texts.bounds[d]) + found[2], found[0])
+    groups = groups[:, votes >= needed[groups[1]]]
+    last, together = None, max(1, ALIGNED_BYTES // int(sizes.max()))
+    for some in range(0, groups.shape[1], together):
+        d, i, b = groups[:, some : some + together]
+        most, low, high = edits[i], texts.bounds[d], texts.bounds[d + 1]
+        first = b * (most + 1) - most
+        letters = np.arange(sizes[i].max())
+        wanted = items.data[np.minimum(items.bounds[i][:, None] + letters, len(items.data) - 1)]
+        places = first[:, None] + np.arange(len(letters) + 4 * most.max() + 2)
+        inside = (places >= low[:, None]) & (places < high[:, None])
+        stretch = np.where(inside, data[np.clip(places, 0, len(data) - 1)], OUTSIDE)
+        cost, start, end = align(wanted, sizes[i], stretch)
+        start, end = np.maximum(first + start, low) - low, np.minimum(first + end, high) - low
+        good = cost <= most
+        for place in zip(*(x[good].tolist() for x in (d, i, start, end, cost))):
             if last is None or last[:2] != place[:2] or place[2] >= last[3]:
                 yield place
                 last = place
