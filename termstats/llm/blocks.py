@@ -31,7 +31,7 @@ class Blocks:
 
     def __init__(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"):
         docs = docs.select(docs[id_col].alias("doc_id"), docs[text_col].cast("string").alias("text"))
-        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        size = self.size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         self.count = 1 + size // BLOCK_BYTES
         self.range_bits = (size // RANGE_BYTES).bit_length()
         block = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(self.count)).cast("int")
@@ -77,11 +77,11 @@ class Blocks:
         """``run(key, texts, found, ids)`` for each block; ``found`` is sorted, and empty without ``known``."""
         if known is None:
             nothing = np.zeros(0, np.uint64)
-            alone = lambda key, table: run(key, _texts(table), nothing, table["doc_id"])
+            alone = lambda key, table: run(key, whole_texts(table), nothing, table["doc_id"])
             return self.docs.groupBy("block").applyInArrow(alone, schema)
 
         def both(key: tuple, table: pa.Table, found: pa.Table) -> pa.Table:
-            return run(key, _texts(table), np.sort(_unpacked(found)[0]), table["doc_id"])
+            return run(key, whole_texts(table), np.sort(_unpacked(found)[0]), table["doc_id"])
 
         return self.docs.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(both, schema)
 
@@ -91,7 +91,8 @@ def lead(codes: np.ndarray) -> np.ndarray:
     return mix(codes + np.uint64(1))
 
 
-def _texts(table: pa.Table) -> Texts:
+def whole_texts(table: pa.Table) -> Texts:
+    """All texts of one block."""
     return next(chunks(table["text"].combine_chunks(), 1 << 62))
 
 

@@ -9,6 +9,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from termstats.llm import bpe, byte_repeats, decontamination, lattice, lines, quality, recompression, secrets, similar, toxicity
 
@@ -212,3 +213,27 @@ def test_empty_tables(spark):
         decontamination.find_passages(docs, spark.createDataFrame([], "item_id long, text string")),
     ):
         assert out.count() == 0
+
+
+def test_scores_against_plain_counts(spark, texts):
+    import math
+
+    ranks = {bytes([i]): i for i in range(256)} | {b"th": 256, b"one": 257}
+    docs = table(spark, texts)
+    odd = F.coalesce(F.col("doc_id"), F.lit(0)) % 2 == 1
+    rows = [(r.doc_id, re.findall(WORDS, "".join(c.lower() if c.isascii() else c for c in r.text or "")) + [None]) for r in docs.collect()]
+    seen = collections.Counter(w for i, words in rows if (i or 0) % 2 for w in words)
+    total = sum(seen.values())
+    base = lambda w: math.log10((seen[w] + 0.1) / (total + 0.1 * (len(seen) + 1)))
+    key = lambda r: (r[0] is None, r)
+    expected = sorted(((i, len(w), sum(seen[x] > 0 for x in w), total, round(sum(map(base, w)), 6)) for i, w in rows), key=key)
+    found = lattice.score(docs, odd, ranks).collect()
+    assert sorted(((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in found), key=key) == expected
+    assert all(math.isfinite(r.score) and r.score < 0 for r in found)
+
+
+def test_scores_with_nothing_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "x" * 30_000 + " a"), (2, None)], "doc_id long, text string")
+    found = lattice.score(docs, F.lit(False), {bytes([i]): i for i in range(256)}).collect()
+    assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in found) == [(1, 3, 0, 0), (2, 1, 0, 0)]
+    assert lattice.score(docs.limit(0), F.lit(True), {b"a": 0}).count() == 0
