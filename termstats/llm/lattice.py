@@ -18,6 +18,7 @@ each; without training texts every known count is 0; other columns are not read.
 from __future__ import annotations
 
 import os
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -175,6 +176,24 @@ class Tokens:
         return cls(texts.word_bounds + np.arange(len(texts) + 1), codes, first, place[: len(words)], place[len(words) :])
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """The first bytes of all 64-bit values, then their second bytes and so on, which compresses well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _values(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+def _pack(counts: np.ndarray) -> bytes:
+    """Checkpoints are not compressed by themselves, and counts are mostly zero bytes."""
+    return zlib.compress(_planes(counts), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return _values(zlib.decompress(packed))
+
+
 def count(blocks: Blocks, n_ranges: int) -> DataFrame:
     """For each block and range, the training counts of the block's codes in order.
 
@@ -188,20 +207,20 @@ def count(blocks: Blocks, n_ranges: int) -> DataFrame:
         seen = sum(np.bincount(x[learned], minlength=len(tokens.codes)) for x in (tokens.word, tokens.pair))
         part = ((tokens.codes >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).astype(np.int32)
         cuts = np.flatnonzero(np.diff(part, prepend=-1))
-        packed = lambda x: pa.array([piece.tobytes() for piece in np.split(x, cuts[1:])], pa.binary())
+        packed = lambda x, pack: pa.array([pack(piece) for piece in np.split(x, cuts[1:])], pa.binary())
         block = np.full(len(cuts), key[0].as_py(), np.int32)
-        return pa.table({"part": part[cuts], "block": block, "codes": packed(tokens.codes), "seen": packed(seen.astype(np.int64))})
+        return pa.table({"part": part[cuts], "block": block, "codes": packed(tokens.codes, _planes), "seen": packed(seen, _pack)})
 
     def meet(table: pa.Table) -> pa.Table:
-        unpacked = lambda name, kind: [np.frombuffer(x, kind) for x in table[name].to_pylist()]
-        codes, seen = unpacked("codes", np.uint64), unpacked("seen", np.int64)
+        codes = [_values(x).view(np.uint64) for x in table["codes"].to_pylist()]
+        seen = [_unpack(x) for x in table["seen"].to_pylist()]
         cuts = np.cumsum([len(x) for x in codes])[:-1]
         kinds, place = np.unique(np.concatenate(codes), return_inverse=True)
         # Sums of floats are exact up to 2 ** 53.
         total = np.bincount(place, np.concatenate(seen), len(kinds)).astype(np.int64)
         words = total[(kinds & WORD).astype(bool)]
         once = np.arange(len(codes)) == 0
-        pieces = [x.tobytes() for x in np.split(total[place], cuts)]
+        pieces = [_pack(x) for x in np.split(total[place], cuts)]
         columns = [table["part"], table["block"], pa.array(pieces, pa.binary()), once * words.sum(), once * np.count_nonzero(words)]
         return pa.table(columns, names=["part", "block", "seen", "tokens", "kinds"])
 
@@ -222,7 +241,7 @@ def score(docs: DataFrame, training: Column, ranks: dict[bytes, int]) -> DataFra
     def rate(key: tuple, table: pa.Table, found: pa.Table) -> pa.Table:
         texts = whole_texts(table)
         tokens = Tokens.of(texts)
-        seen = np.concatenate([np.frombuffer(x, np.int64) for x in found.sort_by("part")["seen"].to_pylist()])
+        seen = np.concatenate([_unpack(x) for x in found.sort_by("part")["seen"].to_pylist()])
         # Distinct words by their first place, the end among them.
         words = np.flatnonzero((tokens.codes & WORD).astype(bool))
         ends = tokens.codes[words] == END
