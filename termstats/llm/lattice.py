@@ -43,10 +43,11 @@ ENDS = 0.2
 #: Places of words that are handled at once, which bounds the memory of a task.
 PLACES = 1 << 20
 #: Each block's codes go to ranges that hold this much text's codes on average.
-RANGE_BYTES = 16 << 20
-#: Codes of words are odd, those of pairs even.
-WORD = np.uint64(1)
-END = np.uint64(0x5851F42D4C957F2D)
+RANGE_BYTES = 8 << 20
+#: Codes of words have the highest bit, those of pairs do not. Pairs, which only weigh in the model, get 47 bits.
+WORD = np.uint64(1 << 63)
+PAIR = np.uint64((1 << 63) - (1 << 16))
+END = np.uint64(0xD851F42D4C957F2D)
 
 
 @dataclass
@@ -171,7 +172,7 @@ class Tokens:
     def of(cls, texts: Texts) -> Tokens:
         words = np.insert(texts.word_codes(lower=True) | WORD, texts.word_bounds[1:], END)
         # The end of the text before stands in front of a text's first word.
-        pairs = mix(np.roll(words, 1) * np.uint64(3) + mix(words)) & ~WORD
+        pairs = mix(np.roll(words, 1) * np.uint64(3) + mix(words)) & PAIR
         codes, first, place = np.unique(np.concatenate([words, pairs]), return_index=True, return_inverse=True)
         return cls(texts.word_bounds + np.arange(len(texts) + 1), codes, first, place[: len(words)], place[len(words) :])
 
