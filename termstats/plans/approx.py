@@ -47,8 +47,8 @@ def heavy_hitter_summaries(words: DataFrame, capacity: int = HEAVY_HITTER_CAPACI
 
     Each Arrow batch is counted with pandas and folded into the running
     summary: counts are added, and when more than ``capacity`` remain the
-    (capacity+1)-th largest is subtracted from all and non-positive ones are
-    dropped. A task holds at most ``capacity`` counters plus one batch. The
+    (capacity+1)-th largest is subtracted from all and only the ``capacity``
+    largest stay, those that reach zero among them. A task holds at most ``capacity`` counters plus one batch. The
     task function is self-contained, so executors need only pandas.
     """
 
@@ -60,8 +60,7 @@ def heavy_hitter_summaries(words: DataFrame, capacity: int = HEAVY_HITTER_CAPACI
             summary = summary.add(batch[col].value_counts(), fill_value=0).astype("int64")
             if len(summary) > capacity:
                 cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
+                summary = (summary - cut).nlargest(capacity)
         yield pandas.DataFrame({"word": summary.index.astype(object), "est": summary.values.astype("int64")})
 
     return words.select(F.col(col)).mapInPandas(summarize, schema="word string, est long")

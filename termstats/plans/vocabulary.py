@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from termstats.functions.dates import utc_day, utc_midnight
 from termstats.functions import text as T
 from termstats.operators.counts import word_counts
 from termstats.operators.ranking import listing_order, positions, top_words, top_words_by_source, top_words_with_ties
@@ -217,7 +218,7 @@ def shared_lines(lines: DataFrame) -> DataFrame:
 
 
 def arrival_month(ts: str = "arrived_at") -> Column:
-    return F.trunc(F.to_date(F.col(ts)), "month")
+    return F.trunc(utc_day(ts), "month")
 
 
 def monthly_top(kept: DataFrame, k: int = 20) -> DataFrame:
@@ -232,7 +233,7 @@ def first_seen(kept: DataFrame) -> DataFrame:
 
 
 def new_words_by_day(first: DataFrame) -> DataFrame:
-    per_day = first.groupBy(F.to_date("first_arrived_at").alias("arrival_day")).agg(
+    per_day = first.groupBy(utc_day("first_arrived_at").alias("arrival_day")).agg(
         F.count(F.lit(1)).alias("new_words")
     )
     running = Window.orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, 0)
@@ -264,9 +265,8 @@ def sliding_week_top(kept: DataFrame, k: int = 10) -> DataFrame:
     Rows are first counted per (day, word), then each daily count is assigned
     to the seven windows that hold its day.
     """
-    daily = kept.groupBy(F.to_date("arrived_at").alias("day"), "word").agg(F.count(F.lit(1)).alias("n"))
-    day_ts = F.to_timestamp(F.col("day"))
-    windows = daily.select(F.window(day_ts, "7 days", "1 day").alias("w"), "word", "n")
+    daily = kept.groupBy(utc_day("arrived_at").alias("day"), "word").agg(F.count(F.lit(1)).alias("n"))
+    windows = daily.select(F.window(utc_midnight("day"), "7 days", "1 day").alias("w"), "word", "n")
     per = windows.groupBy(F.col("w.start").alias("window_start"), "word").agg(F.sum("n").cast("long").alias("cnt"))
     return top_words_by_source(per, k, by="window_start")
 
