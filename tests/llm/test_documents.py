@@ -114,6 +114,13 @@ def test_lines(spark, edits):
         assert any(distance(line, other) <= edits for other in before if other != line)
 
 
+def test_lines_far_down_a_document(spark):
+    repeated, other = "a line that stands twice far down", "some line unlike all of the others"
+    text = "\n" * (1 << 20) + "\n".join([repeated, other, repeated])
+    (row,) = lines.remove_repeated_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert row.n_removed == 1 and row.row.text.strip("\n") == f"{repeated}\n{other}"
+
+
 def test_tokens_match_the_library(spark, texts):
     import tiktoken
 
