@@ -114,6 +114,22 @@ def test_lines(spark, edits):
         assert any(distance(line, other) <= edits for other in before if other != line)
 
 
+def test_longer_lines_may_differ_by_more(spark):
+    rng = random.Random(4)
+    texts = []
+    for length in (39, 40, 59, 60, 200, 430, 2500):
+        line = "".join(rng.choices("abcdefghij ", k=length))
+        for edits in (length // 20, length // 20 + 1):
+            base = "".join(rng.sample(line, length))
+            places = [(2 * i + 1) * length // (2 * edits) for i in range(edits)]
+            # Evenly spread, so that no stretch without edits is longer than it has to be.
+            longer = "".join(c + "Z" * (i in places) for i, c in enumerate(base))
+            changed = "".join("Z" if i in places else c for i, c in enumerate(base))
+            texts += [f"{base}\n{longer if length % 2 else changed}"]
+    out = lines.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.n_removed for r in sorted(out, key=lambda r: r.row.doc_id)] == [1, 0] * 7
+
+
 def test_lines_far_down_a_document(spark):
     repeated, other = "a line that stands twice far down", "some line unlike all of the others"
     text = "\n" * (1 << 20) + "\n".join([repeated, other, repeated])
