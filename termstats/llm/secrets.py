@@ -1,23 +1,26 @@
 """Secrets in texts: known forms by pattern, others by how random their letters are.
 
 Three patterns find assigned passwords and tokens, access keys and long
-hexadecimal strings. What they find also serves as the sample of random strings;
-long words of letters alone are the sample of ordinary identifiers. From each a
-table of letter pairs is counted. Any other long string whose pairs are likelier
-among random strings is reported as kind ``random``.
+hexadecimal strings. Other long strings are judged by their letter pairs: random
+strings draw them evenly from one of the usual ``ALPHABETS``, whatever the texts'
+own secrets look like; ordinary identifiers are learned from ``IDENTIFIERS`` and from
+the texts' long strings in which no digit touches a letter. A string whose pairs are
+likelier among random strings is reported as kind ``random``.
 
 Everything runs as column expressions. A pattern's places come from marks that are
 set around its matches, after the marks' own characters were replaced in the text.
 
 Defined cases: a null or empty text has no secrets; places count characters, not
-bytes; strings that a pattern found are not reported as ``random`` again; without
-both samples nothing is; repeated rows are scanned each.
+bytes; strings that a pattern found are not reported as ``random`` again; repeated
+rows are scanned each.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import pairwise, product
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +36,27 @@ PATTERNS = {
 KINDS = (*PATTERNS, "random")
 SHORTEST_VALUE = 6
 LONG_STRING = r"((?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,})"
-ORDINARY = r"^[A-Za-z-]+$"
+ORDINARY = r"^(?!.*(?:[A-Za-z][0-9]|[0-9][A-Za-z]))"
+#: What secrets are usually written in: hexadecimal, base64 and its form for URLs, and letters with digits.
+ALPHABETS = (
+    digits + "abcdef",
+    digits + "ABCDEF",
+    digits + ascii_letters + "+/",
+    digits + ascii_letters + "-_",
+    digits + ascii_letters,
+    digits + ascii_lowercase,
+    digits + ascii_uppercase,
+)
+#: Pairs that all alphabets together stand for.
+RANDOM_PAIRS = 100_000
+IDENTIFIERS = """
+    get_user_account_settings application/configuration/default_values internationalization-of-messages
+    createConnectionFactory ThreadPoolExecutorService maximum_number_of_retries usr/local/share/documentation
+    MAX_BUFFER_SIZE_IN_BYTES DEFAULT_REQUEST_TIMEOUT_SECONDS articles/2019/04/21/how-to-write-better-tests
+    HttpServletRequestWrapper AbstractBeanDefinitionReader background-color-transition-duration
+    src/main/resources/templates/index test_returns_empty_list_when_nothing_matches customer_order_history_2021_12
+    responsibilities-and-requirements images/products/thumbnails/small-picture updateWindowPositionAfterScroll
+""".split()
 #: Mean log-ratio of a string's letter pairs from which on it counts as random.
 LEAST_RATIO = 0.5
 PRIOR_PAIRS = 20
@@ -67,12 +90,14 @@ def _pairs(value: Column) -> Column:
     return F.transform(at, lambda i: F.ascii(value.substr(i, F.lit(1))) * 128 + F.ascii(value.substr(i + 1, F.lit(1))))
 
 
-def pair_ratios(samples: DataFrame) -> list[float] | None:
-    """Log-ratio of every letter pair after its first letter, from ``value`` and ``is_random``; None without both kinds."""
-    pairs = samples.where(F.length("value") > 1).select("is_random", F.explode(_pairs(F.col("value"))).alias("pair"))
-    counts = {(r[0], r[1]): r[2] for r in pairs.groupBy("is_random", "pair").count().collect()}  # 2 x 128 x 128 rows at most
-    if len({kind for kind, _ in counts}) < 2:
-        return None
+def pair_ratios(ordinary: DataFrame) -> list[float]:
+    """Log-ratio of every letter pair after its first letter, random to ordinary, from ordinary strings in ``value``."""
+    pairs = ordinary.where(F.length("value") > 1).select(F.explode(_pairs(F.col("value"))).alias("pair"))
+    counts = Counter({(False, r[0]): r[1] for r in pairs.groupBy("pair").count().collect()})  # 128 x 128 rows at most
+    counts.update((False, ord(a) * 128 + ord(b)) for name in IDENTIFIERS for a, b in pairwise(name))
+    for alphabet in ALPHABETS:
+        for a, b in product(alphabet, repeat=2):
+            counts[True, ord(a) * 128 + ord(b)] += RANDOM_PAIRS / len(ALPHABETS) / len(alphabet) ** 2
     first, second, total = Counter(), Counter(), Counter()
     for (kind, pair), n in counts.items():
         first[kind, pair // 128] += n
@@ -97,11 +122,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     free = F.filter("long", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     found = materialize(found.withColumn("long", free))
 
-    random = found.select(F.explode("base.value").alias("value"), F.lit(True).alias("is_random"))
-    ordinary = found.select(F.explode("long.value").alias("value"), F.lit(False).alias("is_random")).where(F.col("value").rlike(ORDINARY))
-    ratios = pair_ratios(random.union(ordinary))
-    if ratios is None:
-        return found.select("doc_id", F.col("base").alias("spans"))
+    ratios = pair_ratios(found.select(F.explode("long.value").alias("value")).where(F.col("value").rlike(ORDINARY)))
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
     total = lambda value: F.aggregate(_pairs(value), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
     is_random = lambda s: total(s["value"]) >= LEAST_RATIO * (F.length(s["value"]) - 1)

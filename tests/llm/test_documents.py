@@ -224,6 +224,18 @@ def test_secrets_by_pattern_and_by_letters(spark):
     assert found[61] == [] and found[62] == [] and found[63] == []
 
 
+def test_secrets_in_other_alphabets_than_the_assigned_ones(spark):
+    # All values are made up for the test.
+    rng = random.Random(3)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    known = [f"token = {''.join(rng.choices(digits + 'abcdef', k=32))} for internationalisation-of-something" for _ in range(60)]
+    free = ["".join(rng.choices(a, k=40)) for a in (lower + upper + digits + "+/", lower + upper + digits, lower + digits, upper + digits) for _ in range(25)]
+    plain = ["home/someone/projects/website/styles", "number_of_open_connections", "=" * 40, "news/2020/11/05/weather-report"]
+    docs = spark.createDataFrame(list(enumerate([*free, *plain, *known])), "doc_id long, text string")
+    found = {r.doc_id for r in secrets.find_secrets(docs).collect() if any(secrets.KINDS[s.kind] == "random" for s in r.spans)}
+    assert len(found & set(range(100))) >= 98 and not found - set(range(100))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for out in (
