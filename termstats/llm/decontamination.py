@@ -4,8 +4,8 @@ A passage of m characters with at most e edits still shares m + 1 - q (e + 1) of
 its q-grams with the benchmark item, and all of them lie close to one diagonal of
 the two texts. So q-grams of the document are looked up in the items', hits are
 counted in overlapping bands of diagonals, and only bands with enough hits are
-aligned, which gives the number of edits and the place. Letters A-Z match a-z and
-any white space matches a space.
+aligned, which gives the number of edits and the place. Letters match in either case,
+as Unicode folds it, and any white space matches a space.
 
 The benchmark is taken in blocks of bounded size, each compared with all documents.
 
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,46 @@ OUTSIDE = np.uint8(255)
 FOLD = np.where(WHITE, np.uint8(32), LOWER)
 
 
+def _packed(letters: np.ndarray) -> np.ndarray:
+    """Rows of four bytes as one number each."""
+    return letters.astype(np.int64) @ (1 << np.array([24, 16, 8, 0]))
+
+
+@cache
+def _folded_letters() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Packed UTF-8 bytes of all letters beyond ASCII that fold to others, in order, with those and their sizes."""
+    letters = [c for c in map(chr, [*range(0x80, 0xD800), *range(0xE000, 0x110000)]) if c.casefold() != c]
+    folded = [c.casefold().encode() for c in letters]
+    width = max(map(len, folded))
+    rows = lambda texts, n: np.frombuffer(b"".join(t.ljust(n, b"\0") for t in texts), np.uint8).reshape(-1, n)
+    keys = _packed(rows([c.encode() for c in letters], 4))
+    order = np.argsort(keys)
+    return keys[order], rows(folded, width)[order], np.array([len(f) for f in folded])[order]
+
+
+def fold(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes without case, and where each of them, and their end, stood before."""
+    keys, folded, sizes = _folded_letters()
+    at = np.flatnonzero(data >= 0xC2)
+    size = 2 + (data[at] >= 0xE0) + (data[at] >= 0xF0)
+    steps = np.arange(4)
+    letters = np.where(steps < size[:, None], data[np.minimum(at[:, None] + steps, len(data) - 1)], 0)
+    entry = np.minimum(np.searchsorted(keys, _packed(letters)), len(keys) - 1)
+    changes = keys[entry] == _packed(letters)
+    at, size, entry = at[changes], size[changes], entry[changes]
+    widths = np.ones(len(data) + 1, np.int64)
+    resized = size != sizes[entry]
+    for step in range(1, 4):
+        widths[at[resized & (size > step)] + step] = 0
+    widths[at[resized]] = sizes[entry[resized]]
+    places = np.repeat(np.arange(len(data) + 1), widths)
+    out, start = FOLD[data[places[:-1]]], np.cumsum(widths)[at] - widths[at]
+    for step in range(folded.shape[1]):
+        some = sizes[entry] > step
+        out[start[some] + step] = folded[entry[some], step]
+    return out, places
+
+
 @dataclass
 class Items:
     """Benchmark items and where each of their q-grams stands."""
@@ -57,16 +97,17 @@ class Items:
     @classmethod
     def of(cls, ids: list, texts: pa.Array) -> Items:
         block = next(chunks(texts, 1 << 62))
-        data = FOLD[block.data]
+        data, places = fold(block.data)
+        bounds = np.searchsorted(places, block.bounds)
         grams = Hasher(BYTE_CODES[data]).windows(Q)
-        item = owners(block.bounds)[: len(grams)]
-        inside = np.arange(len(grams)) + Q <= block.bounds[item + 1]
+        item = owners(bounds)[: len(grams)]
+        inside = np.arange(len(grams)) + Q <= bounds[item + 1]
         order = np.argsort(grams[inside], kind="stable")
-        place = (np.arange(len(grams)) - block.bounds[item])[inside][order]
+        place = (np.arange(len(grams)) - bounds[item])[inside][order]
         grams, item = grams[inside][order], item[inside][order]
         sieve = np.zeros(1 << SIEVE_BITS, bool)
         sieve[grams >> np.uint64(64 - SIEVE_BITS)] = True
-        return cls(ids, data, block.bounds, grams, item, place, sieve)
+        return cls(ids, data, bounds, grams, item, place, sieve)
 
 
 def allowed(size: np.ndarray | int) -> np.ndarray | int:
@@ -104,7 +145,8 @@ def align(items: np.ndarray, sizes: np.ndarray, texts: np.ndarray) -> tuple[np.n
 
 def _matches(texts: Texts, items: Items) -> Iterator[tuple[int, int, int, int, int]]:
     """Document, item, first byte, end and edits of each passage found."""
-    data = FOLD[texts.data]
+    data, origin = fold(texts.data)
+    bounds = np.searchsorted(origin, texts.bounds)
     grams = Hasher(BYTE_CODES[data]).windows(Q)
     at = np.flatnonzero(items.sieve[grams >> np.uint64(64 - SIEVE_BITS)])
     low = np.searchsorted(items.grams, grams[at])
@@ -112,7 +154,7 @@ def _matches(texts: Texts, items: Items) -> Iterator[tuple[int, int, int, int, i
     at, low, count = at[count > 0], low[count > 0], count[count > 0]
     hit = np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
     at = np.repeat(at, count)
-    doc = np.searchsorted(texts.bounds, at, "right") - 1
+    doc = np.searchsorted(bounds, at, "right") - 1
     item = items.item[hit]
     sizes = np.diff(items.bounds)
     edits = allowed(sizes)
@@ -129,7 +171,7 @@ def _matches(texts: Texts, items: Items) -> Iterator[tuple[int, int, int, int, i
     last, together = None, max(1, ALIGNED_BYTES // int(sizes.max()))
     for some in range(0, groups.shape[1], together):
         d, i, b = groups[:, some : some + together]
-        most, low, high = edits[i], texts.bounds[d], texts.bounds[d + 1]
+        most, low, high = edits[i], bounds[d], bounds[d + 1]
         first = b * (most + 1) - most
         letters = np.arange(sizes[i].max())
         wanted = items.data[np.minimum(items.bounds[i][:, None] + letters, len(items.data) - 1)]
@@ -137,7 +179,7 @@ def _matches(texts: Texts, items: Items) -> Iterator[tuple[int, int, int, int, i
         inside = (places >= low[:, None]) & (places < high[:, None])
         stretch = np.where(inside, data[np.clip(places, 0, len(data) - 1)], OUTSIDE)
         cost, start, end = align(wanted, sizes[i], stretch)
-        start, end = np.maximum(first + start, low) - low, np.minimum(first + end, high) - low
+        start, end = (origin[x] - texts.bounds[d] for x in (np.maximum(first + start, low), np.minimum(first + end, high)))
         good = cost <= most
         for place in zip(*(x[good].tolist() for x in (d, i, start, end, cost))):
             if last is None or last[:2] != place[:2] or place[2] >= last[3]:

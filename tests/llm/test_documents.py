@@ -178,6 +178,14 @@ def test_benchmark_passages_with_edits(spark, texts):
     assert found == {(i, i) for i in range(20)}
 
 
+def test_benchmark_passages_in_capitals(spark):
+    item = "où l'été à la forêt près de l'école était très âpre, là-bas ça gèle déjà, ß ŉ ǰ и снег идёт"
+    docs = spark.createDataFrame([(1, f"ŉŉ {item.upper()} fin"), (2, item)], "doc_id long, text string")
+    (found, same) = sorted(decontamination.find_passages(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect())
+    assert (found.edits, same.edits) == (0, 0)
+    assert docs.first().text.encode()[found.start : found.end].decode() == item.upper()
+
+
 def test_toxicity_generalises(spark):
     # Made-up insults with varying endings; the held-out ones were never seen.
     rng = random.Random(3)
