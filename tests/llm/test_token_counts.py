@@ -24,7 +24,8 @@ TEXTS = [
 ]
 
 
-def test_equals_the_tokenizer(spark):
+def test_equals_the_tokenizer(spark, monkeypatch):
+    monkeypatch.setattr(token_counts, "RANGE_BYTES", 20_000)
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY)
     rng = random.Random(4)
     letters = list("ab'sR1 .é́\t<|>9") + ["the ", "'ll "]
