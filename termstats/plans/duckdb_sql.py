@@ -195,6 +195,76 @@ SELECT 'corpus' AS level, CAST(NULL AS VARCHAR) AS work, rank, word, cnt FROM c
 UNION ALL SELECT 'work', work, rank, word, cnt FROM w
 """
 
+# --- passages and speeches ---------------------------------------------------
+
+_SHARED_RUNS = rf"""
+snap AS ({_SNAPSHOT}),
+text_lines AS (
+  SELECT path, regexp_extract(path, '[^/]*$') AS work, byte_pos, mtime, line,
+         row_number() OVER (PARTITION BY path ORDER BY byte_pos) AS i
+  FROM snap WHERE NOT regexp_full_match(line, '[\t\n\x0B\f\r\x{{85}}\p{{Z}}]*')
+    AND NOT regexp_matches(path, '(^|/)[_.][^/]*$')),
+same_lines AS (
+  SELECT a.path AS path_a, a.i AS i_a, a.byte_pos AS byte_a, a.mtime AS mtime_a,
+         b.path AS path_b, b.i AS i_b, b.byte_pos AS byte_b, b.mtime AS mtime_b
+  FROM text_lines a JOIN text_lines b ON a.line = b.line AND a.path < b.path AND a.work <> b.work),
+in_runs AS (
+  SELECT *, i_a - row_number() OVER (PARTITION BY path_a, path_b, i_a - i_b ORDER BY i_a) AS run FROM same_lines),
+long_runs AS (
+  SELECT *, count(*) OVER (PARTITION BY path_a, path_b, i_a - i_b, run) AS n FROM in_runs)
+"""
+
+REUSED_PASSAGES_SQL = f"""
+WITH {_SHARED_RUNS}
+SELECT path_a, min(byte_a) AS start_a, path_b, min(byte_b) AS start_b, CAST(count(*) AS BIGINT) AS lines
+FROM long_runs WHERE n >= 3 GROUP BY path_a, path_b, i_a - i_b, run
+"""
+
+_SPEECHES = f"""
+SELECT *, last_value(opens IGNORE NULLS) OVER (PARTITION BY path ORDER BY byte_pos) AS speaker
+FROM (SELECT *, nullif(regexp_extract(
+        CASE WHEN byte_pos = 0 AND starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END,
+        '^(\\p{{Lu}}{{2,}})\\.( |$)', 1), '') AS opens
+      FROM ({_SNAPSHOT}))
+"""
+
+SPEAKER_TOP_WORDS_SQL = kept_token_ctes(
+    source=f"""(SELECT path, mtime, arrived_at, byte_pos, CASE WHEN opens IS NULL THEN line
+                ELSE substr(line, strpos(line, opens) + length(opens) + 1) END AS line FROM ({_SPEECHES}))"""
+) + f"""
+, c AS (SELECT k.work, s.speaker, k.word, CAST(count(*) AS BIGINT) AS cnt
+        FROM kept k JOIN ({_SPEECHES}) s ON s.path = k.path AND s.byte_pos = k.byte_pos
+        WHERE s.speaker IS NOT NULL GROUP BY ALL)
+SELECT work, speaker, rank, word, cnt FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY work, speaker ORDER BY cnt DESC, word) AS BIGINT) AS rank FROM c)
+WHERE rank <= 100
+"""
+
+SPEAKER_EXCHANGES_SQL = f"""
+WITH o AS (SELECT regexp_extract(path, '[^/]*$') AS work, opens AS speaker,
+                  lead(opens) OVER (PARTITION BY path ORDER BY byte_pos) AS answered_by
+           FROM ({_SPEECHES}) WHERE opens IS NOT NULL AND NOT regexp_matches(path, '(^|/)[_.][^/]*$'))
+SELECT work, speaker, answered_by, CAST(count(*) AS BIGINT) AS exchanges
+FROM o WHERE speaker <> answered_by GROUP BY ALL
+"""
+
+RANKED_WORK_SEARCH_SQL = KEPT_TOKENS_CTES + """
+, listing AS (SELECT word, row_number() OVER (ORDER BY cnt DESC, word) AS pos FROM corpus_counts),
+asked AS (SELECT CASE WHEN pos IN (10, 100, 1000) THEN 1 ELSE 2 END AS search, word
+          FROM listing WHERE pos IN (10, 100, 1000, 200, 2000)),
+lengths AS (SELECT work, sum(cnt) AS len FROM work_counts GROUP BY work),
+totals AS (SELECT count(*) AS n, avg(len) AS mean FROM lengths),
+holders AS (SELECT word, count(*) AS df FROM work_counts GROUP BY word),
+scores AS (
+  SELECT a.search, c.work, sum(ln(1 + (t.n - h.df + 0.5) / (h.df + 0.5))
+           * c.cnt * 2.2 / (c.cnt + 1.2 * (0.25 + 0.75 * l.len / t.mean))) AS score
+  FROM asked a JOIN work_counts c USING (word) JOIN holders h USING (word) JOIN lengths l USING (work), totals t
+  GROUP BY a.search, c.work)
+SELECT CAST(search AS BIGINT) AS search, rank, work, score FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY search ORDER BY round(score, 6) DESC, work) AS BIGINT) AS rank FROM scores)
+WHERE rank <= 100
+"""
+
 # --- input checks -----------------------------------------------------------
 
 STOP_LIST_ANOMALIES_SQL = """
@@ -630,6 +700,10 @@ BY_QUERY = {
     "file_version_inventory": FILE_VERSION_INVENTORY_SQL,
     "version_word_changes": VERSION_WORD_CHANGES_SQL,
     "current_top_words": CURRENT_TOP_WORDS_SQL,
+    "ranked_work_search": RANKED_WORK_SEARCH_SQL,
+    "reused_passages": REUSED_PASSAGES_SQL,
+    "speaker_top_words": SPEAKER_TOP_WORDS_SQL,
+    "speaker_exchanges": SPEAKER_EXCHANGES_SQL,
     "stop_list_anomalies": STOP_LIST_ANOMALIES_SQL,
     "stop_word_set": STOP_WORD_SET_SQL,
     "skip_pattern_list": SKIP_PATTERN_LIST_SQL,
