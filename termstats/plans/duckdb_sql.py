@@ -195,6 +195,23 @@ SELECT 'corpus' AS level, CAST(NULL AS VARCHAR) AS work, rank, word, cnt FROM c
 UNION ALL SELECT 'work', work, rank, word, cnt FROM w
 """
 
+SNAPSHOT_CHANGE_FEED_SQL = """
+WITH dated AS (SELECT *, CAST(timezone('UTC', arrived_at) AS DATE) AS day FROM corpus_lines),
+days AS (SELECT day, lead(day) OVER (ORDER BY day) AS next_day FROM (SELECT DISTINCT day FROM dated)),
+upto AS (SELECT d.day AS as_of, d.next_day, l.* EXCLUDE (day) FROM days d JOIN dated l ON l.day <= d.day),
+newest AS (SELECT as_of, path, max(mtime) AS mtime FROM upto GROUP BY as_of, path),
+snap AS (
+  SELECT as_of, next_day, path, byte_pos, mtime, min(arrived_at) AS arrived_at,
+         arg_max_null(line, (epoch_us(arrived_at), line IS NOT NULL, coalesce(line, ''))) AS line
+  FROM upto JOIN newest USING (as_of, path, mtime) GROUP BY ALL),
+was AS (SELECT next_day AS as_of, path, byte_pos, mtime, line FROM snap WHERE next_day IS NOT NULL)
+SELECT as_of AS arrival_day, path, byte_pos,
+       CASE WHEN w.mtime IS NULL THEN 'insert' WHEN n.mtime IS NULL THEN 'delete' ELSE 'update' END AS change,
+       n.mtime, n.arrived_at, n.line
+FROM snap n FULL JOIN was w USING (as_of, path, byte_pos)
+WHERE n.mtime IS DISTINCT FROM w.mtime OR n.line IS DISTINCT FROM w.line
+"""
+
 # --- passages and speeches ---------------------------------------------------
 
 _SHARED_RUNS = rf"""
@@ -701,6 +718,7 @@ BY_QUERY = {
     "version_word_changes": VERSION_WORD_CHANGES_SQL,
     "current_top_words": CURRENT_TOP_WORDS_SQL,
     "ranked_work_search": RANKED_WORK_SEARCH_SQL,
+    "snapshot_change_feed": SNAPSHOT_CHANGE_FEED_SQL,
     "reused_passages": REUSED_PASSAGES_SQL,
     "speaker_top_words": SPEAKER_TOP_WORDS_SQL,
     "speaker_exchanges": SPEAKER_EXCHANGES_SQL,
