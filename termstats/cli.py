@@ -5,13 +5,22 @@
     python -m termstats both    INPUT OUTPUT_ROOT    [--skip F ...] [--stop FILE] [options]
     python -m termstats view    MODULE.FUNCTION DATA_DIR OUTPUT [--overwrite]
     python -m termstats stream  JOB SOURCE_DIR DATA_DIR CHECKPOINT OUTPUT [--continuous]
+    python -m termstats save     DATA_DIR LISTINGS
+    python -m termstats report   LISTINGS OUTPUT [-k N]
+    python -m termstats compare  OLD_LISTINGS NEW_LISTINGS OUTPUT
+    python -m termstats snapshot ARRIVALS TARGET
+    python -m termstats index    DATA_DIR INDEX
+    python -m termstats search   INDEX WORD [WORD ...]
 
 INPUT is a folder of text files (one work per file), or with ``--table`` a
 Parquet table of ``(path, line)`` rows such as ``corpus_lines``. ``view`` runs
 one query of ``termstats.plans`` (e.g. ``vocabulary.word_document_frequency``)
 over a corpus folder of Parquet tables and writes its rows as Parquet.
 ``stream`` runs a streaming job of ``termstats.streaming.jobs`` over the files
-landing in SOURCE_DIR, with the standard rules of DATA_DIR's list tables. Skip files
+landing in SOURCE_DIR, with the standard rules of DATA_DIR's list tables. ``save`` counts a
+corpus folder into text listings; ``report`` and ``compare`` read only such listings.
+``snapshot`` merges a Parquet table of arriving lines into a stored snapshot and logs what
+changed. ``index`` stores a word index, which is all that ``search`` reads. Skip files
 hold one Java regex per line; the stop file one word per line. Outputs that
 exist make the job fail unless ``--overwrite`` is given.
 """
@@ -26,7 +35,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from termstats.operators.rules import TokenRules
-from termstats.plans import jobs
+from termstats.plans import changes, jobs, saved, search
 from termstats.sources.corpus import read_text_corpus, spread
 from termstats.sources.lists import (
     collect_patterns,
@@ -96,8 +105,45 @@ def run_stream(spark: SparkSession, argv: list[str]) -> int:
     return 0
 
 
+def save_run(spark: SparkSession, data_dir: str, listings: str) -> None:
+    saved.save_listings(jobs.stored_work_counts(spark, data_dir), listings)
+
+
+def compare_runs(spark: SparkSession, old: str, new: str, output: str) -> None:
+    saved.compare_runs(saved.saved_counts(spark, old), saved.saved_counts(spark, new)).write.parquet(output)
+
+
+def apply_arrivals(spark: SparkSession, arrivals: str, target: str) -> None:
+    changes.apply_to_snapshot(spark, target, spark.read.parquet(arrivals))
+
+
+def store_index(spark: SparkSession, data_dir: str, index: str) -> None:
+    search.write_index(jobs.stored_work_counts(spark, data_dir), index)
+
+
+def print_search(spark: SparkSession, index: str, *words: str) -> None:
+    asked = spark.createDataFrame([(1, word) for word in words], "search bigint, word string")
+    for r in search.search(spark, index, asked).orderBy("rank").collect():
+        print(f"{r['rank']}: {r['work']},{r['score']:.6f}")
+
+
+# Commands whose arguments are all paths or words.
+PLAIN = {"save": save_run, "compare": compare_runs, "snapshot": apply_arrivals, "index": store_index, "search": print_search}
+
+
 def main(argv: list[str] | None = None) -> int:
     argv = list(sys.argv[1:] if argv is None else argv)
+    if argv and argv[0] in PLAIN:
+        PLAIN[argv[0]](SparkSession.builder.appName(f"termstats-{argv[0]}").getOrCreate(), *argv[1:])
+        return 0
+    if argv and argv[0] == "report":
+        p = argparse.ArgumentParser(prog="termstats report")
+        p.add_argument("listings")
+        p.add_argument("output")
+        p.add_argument("-k", type=int, default=100)
+        a = p.parse_args(argv[1:])
+        saved.write_saved_reports(SparkSession.builder.appName("termstats-report").getOrCreate(), a.listings, a.output, a.k)
+        return 0
     if argv and argv[0] in ("view", "stream"):
         spark = SparkSession.builder.appName(f"termstats-{argv[0]}").getOrCreate()
         return run_view(spark, argv[1:]) if argv[0] == "view" else run_stream(spark, argv[1:])

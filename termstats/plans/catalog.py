@@ -134,6 +134,11 @@ def standard_rules(spark: SparkSession, data_dir: str) -> TokenRules:
     return rules_from_tables(spark, data_dir)
 
 
+def legacy_rules(spark: SparkSession, data_dir: str) -> TokenRules:
+    """The legacy skip file and the English stop list without its last line."""
+    return rules_from_tables(spark, data_dir, skip_files=("legacy.txt",), stop_lists=("english.txt",), drop_last_line=True)
+
+
 def line_rows(lines: DataFrame) -> DataFrame:
     """Rows of a line table with ``work``; hidden works are dropped."""
     return corpus_line_rows(lines)

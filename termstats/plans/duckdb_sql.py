@@ -652,6 +652,52 @@ FROM (SELECT DISTINCT work, genre FROM tr) t LEFT JOIN best b USING (work)
 """
 
 # Final tables of the streaming jobs: each equals a batch aggregate of the kept words.
+# --- saved and accounted runs -------------------------------------------------
+
+SAVED_COUNTS_REPORT_SQL = KEPT_TOKENS_CTES + """
+, c AS (SELECT CAST(NULL AS VARCHAR) AS work, word, cnt FROM corpus_counts UNION ALL SELECT work, word, cnt FROM work_counts)
+SELECT work, rank, word, cnt FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY work ORDER BY cnt DESC, word) AS BIGINT) AS rank FROM c)
+WHERE rank <= 250
+"""
+
+_RANKED_RUN = """
+SELECT work, word, cnt, rank() OVER (PARTITION BY work ORDER BY cnt DESC) AS rank FROM (
+  SELECT CAST(NULL AS VARCHAR) AS work, word, cnt FROM corpus_counts UNION ALL SELECT work, word, cnt FROM work_counts)
+"""
+
+COMPARE_COUNT_RUNS_SQL = f"""
+WITH o AS ({KEPT_TOKENS_CTES}{_RANKED_RUN}),
+n AS ({kept_token_ctes(skip_files=("legacy.txt",), stop_lists=("english.txt",), drop_last_line=True)}{_RANKED_RUN})
+SELECT coalesce(o.work, n.work) AS work, coalesce(o.word, n.word) AS word, coalesce(o.cnt, 0) AS old_cnt,
+       coalesce(n.cnt, 0) AS new_cnt, o.rank AS old_rank, n.rank AS new_rank
+FROM o FULL JOIN n ON o.work IS NOT DISTINCT FROM n.work AND o.word = n.word
+WHERE coalesce(o.cnt, 0) <> coalesce(n.cnt, 0)
+"""
+
+QUARANTINED_COUNT_RUN_SQL = kept_token_ctes(source="(SELECT * FROM corpus_lines WHERE NOT contains(line, chr(65533)))") + """
+, r AS (
+  SELECT regexp_extract(path, '[^/]*$') AS work, count(*) AS input_rows, count(*) FILTER (WHERE line IS NULL) AS null_rows,
+         count(*) FILTER (WHERE contains(line, chr(65533))) AS bad_byte_rows
+  FROM corpus_lines GROUP BY 1),
+k AS (SELECT work, sum(cnt) AS kept, count(*) AS distinct_words FROM work_counts GROUP BY work)
+SELECT r.work, input_rows, null_rows, bad_byte_rows, input_rows - null_rows - bad_byte_rows AS clean_rows,
+       CAST(coalesce(kept, 0) AS BIGINT) AS kept, coalesce(distinct_words, 0) AS distinct_words
+FROM r LEFT JOIN k ON k.work = r.work
+"""
+
+STOP_LIST_COVERAGE_SQL = KEPT_TOKENS_CTES + f"""
+, t AS (SELECT work, word, count(*) AS n FROM nonnum GROUP BY work, word),
+lists AS (SELECT DISTINCT list_name, word FROM stop_lists),
+per AS (
+  SELECT t.work, l.list_name, sum(t.n) AS tokens, coalesce(sum(t.n) FILTER (WHERE s.word IS NOT NULL), 0) AS removed
+  FROM t CROSS JOIN (SELECT DISTINCT list_name FROM lists) l
+  LEFT JOIN lists s ON s.list_name = l.list_name AND s.word = t.word GROUP BY ALL)
+SELECT p.work, list_name, coalesce({_CATALOG_LANG.replace('lang', 'w.lang', 1)}, 'unknown') AS lang,
+       CAST(tokens AS BIGINT) AS tokens, CAST(removed AS BIGINT) AS removed, removed / tokens AS share
+FROM per p LEFT JOIN works w ON w.work_name = p.work
+"""
+
 STREAMING_WORD_COUNTS_SQL = KEPT_TOKENS_CTES + "SELECT word, cnt FROM corpus_counts"
 
 STREAMING_WORK_WORD_COUNTS_SQL = KEPT_TOKENS_CTES + """
@@ -719,6 +765,10 @@ BY_QUERY = {
     "current_top_words": CURRENT_TOP_WORDS_SQL,
     "ranked_work_search": RANKED_WORK_SEARCH_SQL,
     "snapshot_change_feed": SNAPSHOT_CHANGE_FEED_SQL,
+    "saved_counts_report": SAVED_COUNTS_REPORT_SQL,
+    "compare_count_runs": COMPARE_COUNT_RUNS_SQL,
+    "quarantined_count_run": QUARANTINED_COUNT_RUN_SQL,
+    "stop_list_coverage": STOP_LIST_COVERAGE_SQL,
     "reused_passages": REUSED_PASSAGES_SQL,
     "speaker_top_words": SPEAKER_TOP_WORDS_SQL,
     "speaker_exchanges": SPEAKER_EXCHANGES_SQL,

@@ -195,10 +195,7 @@ def multilingual_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parity_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus top 100 with the legacy skip file and the English list without its last line."""
-    rules = C.rules_from_tables(
-        spark, data_dir, skip_files=("legacy.txt",), stop_lists=("english.txt",), drop_last_line=True
-    )
-    return top_words(corpus_counts(spark, data_dir, rules), C.STANDARD_K)
+    return top_words(corpus_counts(spark, data_dir, C.legacy_rules(spark, data_dir)), C.STANDARD_K)
 
 
 def corpus_word_listing(spark: SparkSession, data_dir: str) -> DataFrame:

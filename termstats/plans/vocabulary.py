@@ -207,6 +207,22 @@ def guess_language(lines: DataFrame, rules: TokenRules, stop_lists: DataFrame, w
     )
 
 
+def stop_coverage(lines: DataFrame, rules: TokenRules, stop_lists: DataFrame, works: DataFrame) -> DataFrame:
+    """Per work and stop list: how many of the work's tokens (numbers aside) equal a line of the list as written."""
+    listed = C.collect_bounded(stop_lists.select("list_name", "word").distinct(), C.MAX_STOP_WORDS, "stop words")
+    words: dict[str, list[str]] = {}
+    for row in listed:
+        words.setdefault(row["list_name"], []).append(row["word"] or "")
+    removed = {f"_{i}": F.count_if(F.col("word").isin(words[name])) for i, name in enumerate(sorted(words))}
+    per_work = C.non_numeric_rows(lines, rules).groupBy("work").agg(
+        F.count("*").alias("tokens"), *[count.alias(c) for c, count in removed.items()]
+    )
+    each = F.array(*[F.struct(F.lit(name).alias("list_name"), F.col(c).alias("removed")) for name, c in zip(sorted(words), removed)])
+    return per_work.join(catalog_language(works), "work", "left").select(
+        "work", F.coalesce("lang", F.lit("unknown")).alias("lang"), "tokens", F.explode(each).alias("l")
+    ).select("work", "l.list_name", "lang", "tokens", "l.removed", (F.col("l.removed") / F.col("tokens")).alias("share"))
+
+
 def shared_lines(lines: DataFrame) -> DataFrame:
     """Line texts (with a non-space character) found in two or more works."""
     rows = C.line_rows(lines).where(F.col("line").isNotNull() & ~F.col("line").rlike(r"(?U)\A\s*\z"))
@@ -394,6 +410,13 @@ def lang_from_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stop_list_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each work's tokens that each stop list would remove."""
+    return stop_coverage(
+        C.corpus_lines(spark, data_dir), C.standard_rules(spark, data_dir), C.stop_list_table(spark, data_dir), C.works_table(spark, data_dir)
+    )
+
+
 def duplicate_lines_across_works(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_lines(C.corpus_lines(spark, data_dir))
 
