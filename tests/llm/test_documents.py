@@ -137,6 +137,14 @@ def test_lines_far_down_a_document(spark):
     assert row.n_removed == 1 and row.row.text.strip("\n") == f"{repeated}\n{other}"
 
 
+def test_short_and_many_repeated_lines(spark):
+    texts = ["Subscribe now\n\nSubscribe now\n  \nmore", "Subscribe now", "\n".join(["a line repeated very often here"] * 100_000)]
+    out = lines.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sum(r.n_removed for r in out) == 2 + 99_999
+    assert sorted(r.row.text.strip() for r in out if r.n_lines > 9) == ["a line repeated very often here"]
+    assert "".join(r.row.text for r in out).count("Subscribe now") == 1
+
+
 def test_tokens_match_the_library(spark, texts):
     import tiktoken
 
