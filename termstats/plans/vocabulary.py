@@ -51,12 +51,17 @@ def stop_candidates(by_work: DataFrame, min_work_share: float = 0.5, min_corpus_
     return cands.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("rank"), "word", "works", "cnt", "work_share")
 
 
-def hapax(kept: DataFrame) -> DataFrame:
-    """Words seen exactly once in the corpus, with the location of that one row."""
-    agg = kept.groupBy("word").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("work", "path", "mtime", "byte_pos")).alias("at")
-    )
-    return agg.where(F.col("n") == 1).select("word", "at.work", "at.path", "at.mtime", "at.byte_pos")
+def hapax(lines: DataFrame, rules: TokenRules) -> DataFrame:
+    """Words seen exactly once in the corpus, with the location of that one row.
+
+    Words are counted with a hash of their row, so only numbers are aggregated; the rows of the
+    words that remain are then looked up.
+    """
+    place = ["path", "mtime", "byte_pos"]
+    kept = C.kept_rows(lines, rules, numbered=False)
+    counts = kept.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.max(F.xxhash64(*place)).alias("row"))
+    rows = C.line_rows(lines).select("work", *place, F.xxhash64(*place).alias("row")).distinct()
+    return counts.where(F.col("n") == 1).join(rows, "row").select("word", "work", *place)
 
 
 def vocabulary_stats(by_work: DataFrame) -> DataFrame:
@@ -244,7 +249,9 @@ def monthly_top(kept: DataFrame, k: int = 20) -> DataFrame:
 
 def first_seen(kept: DataFrame) -> DataFrame:
     """Per kept word: its first arrival and the (least) work of a row arriving then."""
-    agg = kept.groupBy("word").agg(F.min(F.struct("arrived_at", "work")).alias("f"))
+    # Per work first: a least time is kept in place, while least pairs have all their rows sorted.
+    by_work = kept.groupBy("word", "work").agg(F.min("arrived_at").alias("arrived_at"))
+    agg = by_work.groupBy("word").agg(F.min(F.struct("arrived_at", "work")).alias("f"))
     return agg.select("word", F.col("f.arrived_at").alias("first_arrived_at"), F.col("f.work").alias("first_work"))
 
 
@@ -290,9 +297,10 @@ def sliding_week_top(kept: DataFrame, k: int = 10) -> DataFrame:
 def bigrams(lines: DataFrame, rules: TokenRules) -> DataFrame:
     """``(work, word1, word2)`` for each pair of consecutive kept words of one input row."""
     lists = C.kept_word_lists(lines, rules)
-    n = F.size("words")
-    pairs = F.arrays_zip(F.slice("words", 1, n - 1).alias("word1"), F.slice("words", 2, n - 1).alias("word2"))
-    return lists.where(n >= 2).select("work", F.explode(pairs).alias("p")).select("work", "p.word1", "p.word2")
+    # No filter on the number of words: it would be applied to the scan and tokenize every line twice.
+    n = F.greatest(F.size("words") - 1, F.lit(0))
+    pairs = F.arrays_zip(F.slice("words", 1, n).alias("word1"), F.slice("words", 2, n).alias("word2"))
+    return lists.select("work", F.explode(pairs).alias("p")).select("work", "p.word1", "p.word2")
 
 
 def bigram_counts(lines: DataFrame, rules: TokenRules) -> DataFrame:
@@ -353,7 +361,7 @@ def stop_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_hapax_words(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = C.standard_rules(spark, data_dir)
-    return hapax(C.kept_rows(C.corpus_lines(spark, data_dir), rules, numbered=False))
+    return hapax(C.corpus_lines(spark, data_dir), rules)
 
 
 def work_vocabulary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
