@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from termstats.functions.dates import utc_day
 from termstats.plans import catalog as C
-from termstats.plans.versions import SNAPSHOT_COLUMNS, snapshot_rows
+from termstats.plans.versions import SNAPSHOT_COLUMNS, of_versions, snapshot_rows
 from termstats.sinks.buckets import BucketTable, bucket_of, touched_buckets
 
 BUCKETS = 64
@@ -42,7 +42,7 @@ def changes_by_day(lines: DataFrame) -> DataFrame:
         arrivals.withColumn("newest", F.max("mtime").over(so_far)).where("mtime = newest")
         .select("path", "mtime", F.lead("day").over(in_turn).alias("replaced"))
     )
-    daily = dated.join(current, ["path", "mtime"]).where("replaced is null or day < replaced").groupBy(
+    daily = of_versions(dated, current).where("replaced is null or day < replaced").groupBy(
         "path", "mtime", "byte_pos", "day", "replaced"
     ).agg(F.min("arrived_at").alias("arrived_at"), F.max(F.struct("arrived_at", F.col("line").isNotNull().alias("has_line"), "line")).alias("latest"))
     until = Window.partitionBy("path", "mtime", "byte_pos").orderBy("day")
