@@ -186,4 +186,6 @@ def ablations(entries: DataFrame, policy: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements, failed rules and verdict of every document."""
     entries = ledger(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    return entries.withColumns({"base_failed": ~passes("base-1"), "kept": passes("strict-1")})
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    judged = entries.withColumns({"base_failed": ~passes("base-1"), "kept": passes("strict-1")})
+    return judged.select(*first, *[c for c in judged.columns if c not in first])

@@ -135,9 +135,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     names = F.array(*map(F.lit, KINDS))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
+    counts = [count(kind).alias(f"n_{name}") for kind, name in enumerate(KINDS)]
     return found.select(
         "doc_id",
-        *[count(kind).alias(f"n_{name}") for kind, name in enumerate(KINDS)],
+        *counts[: len(PATTERNS)],
         F.sha2(listed(F.filter("spans", lambda s: s["kind"] < len(PATTERNS))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        *counts[len(PATTERNS) :],
     )
