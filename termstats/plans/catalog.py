@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from termstats.functions import text as T
 from termstats.operators.rules import TokenRules
 from termstats.operators.tokens import kept_word_array, kept_words, non_numeric_tokens, prepare_line
+from termstats.session import file_system
 from termstats.sources.corpus import corpus_line_rows, read_table, spread
 from termstats.sources.lists import MAX_PATTERNS, MAX_STOP_WORDS, require_compilable
 
@@ -93,9 +94,7 @@ _LISTS: dict[tuple, tuple[tuple[str, ...], tuple[str, ...]]] = {}
 def _table_stamp(spark: SparkSession, data_dir: str, name: str) -> tuple:
     """Path, size and modification time of a table's file or folder, as seen by the cluster file system."""
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = file_system(spark, path)
     summary = fs.getContentSummary(hpath)
     status = fs.getFileStatus(hpath)
     return (path, int(summary.getLength()), int(summary.getFileCount()), int(status.getModificationTime()))
@@ -171,11 +170,6 @@ def non_numeric_rows(lines: DataFrame, rules: TokenRules) -> DataFrame:
     return non_numeric_tokens(line_rows(lines), rules, col="line", byte_pos="byte_pos")
 
 
-def prepared_lines(lines: DataFrame, rules: TokenRules, out: str = "prepared") -> DataFrame:
-    """Line rows with the line as the tokenizer sees it (BOM dropped, folded, scrubbed)."""
-    return line_rows(lines).withColumn(out, prepare_line("line", rules, "byte_pos"))
-
-
 def kept_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept words of the corpus under the standard rules, numbered within each row."""
     rules = standard_rules(spark, data_dir)

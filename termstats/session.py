@@ -37,21 +37,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The path and its file system, as the cluster sees them."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the cluster file system (any Hadoop-supported scheme)."""
-    hpath, fs = _fs(spark, path)
+    """Whether a path exists on the cluster file system (any scheme that Spark reads)."""
+    hpath, fs = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder; empty when it does not exist."""
-    hpath, fs = _fs(spark, path)
+    hpath, fs = file_system(spark, path)
     if not fs.exists(hpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(hpath)]

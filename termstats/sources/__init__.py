@@ -3,7 +3,6 @@
 from termstats.sources.corpus import (
     corpus_line_rows,
     lines_from_texts,
-    read_corpus_lines,
     read_table,
     read_text_corpus,
     scan_lines,
@@ -17,8 +16,6 @@ from termstats.sources.lists import (
     distinct_patterns,
     load_skip_patterns,
     load_stop_words,
-    skip_patterns_from_table,
-    stop_words_from_table,
 )
 
 __all__ = [
@@ -31,13 +28,10 @@ __all__ = [
     "load_skip_patterns",
     "load_stop_words",
     "parse_listing",
-    "read_corpus_lines",
     "read_table",
     "read_text_corpus",
     "scan_lines",
     "scan_listing",
-    "skip_patterns_from_table",
     "spread",
-    "stop_words_from_table",
     "tag_source",
 ]

@@ -37,7 +37,7 @@ def scan_lines(spark: SparkSession, path: str | list[str], recursive: bool = Fal
 
     Lines end at LF, CR or CRLF; a leading byte order mark is removed and
     undecodable bytes become U+FFFD. Files whose names start with ``_`` or
-    ``.`` are skipped, as Hadoop-style readers do.
+    ``.`` are skipped.
     """
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
     raw = reader.text(path)
@@ -76,11 +76,6 @@ def corpus_lines_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/corpus_lines.parquet"
 
 
-def read_corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``corpus_lines`` table: ``path, mtime, arrived_at, byte_pos, line``."""
-    return spark.read.parquet(corpus_lines_path(data_dir))
-
-
 def corpus_line_rows(lines: DataFrame, keep_hidden: bool = False) -> DataFrame:
     """Rows of a line table tagged with ``work``; hidden works are dropped.
 

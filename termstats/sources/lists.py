@@ -91,18 +91,6 @@ def load_skip_patterns(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return distinct_patterns(rows)
 
 
-def skip_patterns_from_table(table: DataFrame, files: Sequence[str]) -> DataFrame:
-    """``(seq, pattern)`` from a ``pattern_file, line_no, pattern`` table, files in the given order."""
-    order = {f: i for i, f in enumerate(files)}
-    file_order = F.create_map(*[x for f, i in order.items() for x in (F.lit(f), F.lit(i))])
-    rows = (
-        table.where(F.col("pattern_file").isin(list(files)))
-        .select(file_order[F.col("pattern_file")].alias("file_order"), "line_no", "pattern")
-        .dropDuplicates(["file_order", "line_no"])
-    )
-    return distinct_patterns(rows)
-
-
 def load_stop_words(spark: SparkSession, path: str, drop_last_line: bool = False) -> DataFrame:
     """One stop word per line, exactly as written: ``(word)``.
 
@@ -114,15 +102,6 @@ def load_stop_words(spark: SparkSession, path: str, drop_last_line: bool = False
     return rows.where(F.col("line") != "").select(F.col("line").alias("word")).distinct()
 
 
-def stop_words_from_table(table: DataFrame, lists: Sequence[str], drop_last_line: bool = False) -> DataFrame:
-    """``(word)`` from a ``list_name, line_no, word`` table, optionally without each list's last line."""
-    rows = table.where(F.col("list_name").isin(list(lists))).dropDuplicates(["list_name", "line_no"])
-    if drop_last_line:
-        w = Window.partitionBy("list_name")
-        rows = rows.withColumn("_last", F.max("line_no").over(w)).where(F.col("line_no") < F.col("_last"))
-    return rows.where(F.col("word") != "").select("word").distinct()
-
-
 def collect_patterns(patterns: DataFrame) -> tuple[str, ...]:
     """The ordered patterns of a ``(seq, pattern)`` frame as a tuple, after a size check."""
     rows = patterns.orderBy("seq").limit(MAX_PATTERNS + 1).collect()
