@@ -652,6 +652,18 @@ FROM (SELECT DISTINCT work, genre FROM tr) t LEFT JOIN best b USING (work)
 """
 
 # Final tables of the streaming jobs: each equals a batch aggregate of the kept words.
+REPRINT_FREE_COUNT_RUN_SQL = kept_token_ctes(source=f"({_SNAPSHOT})") + f"""
+, {_SHARED_RUNS},
+gone AS (
+  SELECT DISTINCT CASE WHEN (mtime_a, path_a) < (mtime_b, path_b) THEN path_b ELSE path_a END AS path,
+         CASE WHEN (mtime_a, path_a) < (mtime_b, path_b) THEN byte_b ELSE byte_a END AS byte_pos
+  FROM long_runs WHERE n >= 3),
+words AS (SELECT rid, count(*) AS n FROM kept GROUP BY rid)
+SELECT r.work, count(*) AS lines, count(g.path) AS reprinted, CAST(coalesce(sum(w.n), 0) AS BIGINT) AS kept,
+       CAST(coalesce(sum(w.n) FILTER (WHERE g.path IS NULL), 0) AS BIGINT) AS kept_own
+FROM kept_rows r LEFT JOIN gone g USING (path, byte_pos) LEFT JOIN words w USING (rid) GROUP BY r.work
+"""
+
 # --- saved and accounted runs -------------------------------------------------
 
 SAVED_COUNTS_REPORT_SQL = KEPT_TOKENS_CTES + """
@@ -769,6 +781,7 @@ BY_QUERY = {
     "compare_count_runs": COMPARE_COUNT_RUNS_SQL,
     "quarantined_count_run": QUARANTINED_COUNT_RUN_SQL,
     "stop_list_coverage": STOP_LIST_COVERAGE_SQL,
+    "reprint_free_count_run": REPRINT_FREE_COUNT_RUN_SQL,
     "reused_passages": REUSED_PASSAGES_SQL,
     "speaker_top_words": SPEAKER_TOP_WORDS_SQL,
     "speaker_exchanges": SPEAKER_EXCHANGES_SQL,
