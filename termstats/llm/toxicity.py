@@ -34,9 +34,9 @@ CONTEXT = 5
 #: Neutral words added to each text, so that a few odd words do not decide over a short one.
 PRIOR_WORDS = 15
 #: Log-ratio of a word that counts as none: the many small ones of common words only add noise.
-WEAK = 2.0
+WEAK = 5.0
 #: Share of toxic texts that the curve expects.
-TOXIC_SHARE = 0.5
+TOXIC_SHARE = 0.3
 DISCOUNT = 0.75
 WORD = r"[ \t-\r]+"
 
@@ -92,7 +92,7 @@ def _backoff(letters: _Letters) -> np.ndarray:
 
 
 def fit(words: pa.Array, toxic: np.ndarray, ordinary: np.ndarray) -> Model:
-    """The two models, given distinct words and how often each class uses them."""
+    """The two models, given distinct words and how many texts of each class use them."""
     texts = next(chunks(words, 1 << 62))
     letters = _Letters(texts.data, texts.bounds[:-1], texts.bounds[1:])
     shared = _backoff(letters)
@@ -168,7 +168,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     by_text = chosen.where("text is not null").groupBy(F.xxhash64("text").alias("key"))
     sample = by_text.agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
     fits = F.pmod("key", F.lit(4)) > 0
-    words = F.explode(F.split(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), WORD))
+    # Once per text, so that an odd word which one text keeps repeating does not pass for a mark of its class.
+    words = F.explode(F.array_distinct(F.split(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), WORD)))
     counts = sample.where(fits).select(words.alias("word"), "toxic").where("word != ''").groupBy("word")
     counts = counts.agg(F.sum("toxic").cast("double").alias("toxic"), F.sum(1 - F.col("toxic")).cast("double").alias("ordinary"))
     model = Model(*(np.zeros(0, kind) for kind in _KINDS))
