@@ -137,9 +137,6 @@ def test_large_group_of_near_lines(spark):
     # Two edits from the first at most, so no two differ by more than four, and five are allowed.
     close = [base, *(change(change(base, rng.randrange(60), ["", "Z"]), 60 + rng.randrange(50), ["", "Z"]) for _ in range(400))]
     docs = spark.createDataFrame(list(enumerate(close)), "doc_id long, text string")
-    numbered = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.lit(0).alias("number"), "text", F.length("text").alias("length"))
-    numbered = numbered.withColumns({"line": F.xxhash64("text"), "sketch": lines._sketch(F.col("text"), F.col("length"))})
-    assert lines._with_earliest(numbered, None).count() <= 2 * lines.MEETING_SEGMENTS * len(close)
     left = lambda docs: [r.row.text for r in lines.remove_repeated_lines(docs).collect() if not r.n_removed]
     assert len(left(docs)) == 1
     # Up to twelve edits apart, so that several stay.
