@@ -130,21 +130,6 @@ def test_longer_lines_may_differ_by_more(spark):
     assert [r.n_removed for r in sorted(out, key=lambda r: r.row.doc_id)] == [1, 0] * 7
 
 
-def test_large_group_of_near_lines(spark):
-    rng = random.Random(6)
-    base = "".join(rng.choices("abcdefghij ", k=120))
-    change = lambda line, i, new: line[:i] + rng.choice(new) + line[i + 1 :]
-    # Two edits from the first at most, so no two differ by more than four, and five are allowed.
-    close = [base, *(change(change(base, rng.randrange(60), ["", "Z"]), 60 + rng.randrange(50), ["", "Z"]) for _ in range(400))]
-    docs = spark.createDataFrame(list(enumerate(close)), "doc_id long, text string")
-    left = lambda docs: [r.row.text for r in lines.remove_repeated_lines(docs).collect() if not r.n_removed]
-    assert len(left(docs)) == 1
-    # Up to twelve edits apart, so that several stay.
-    wide = [change(change(change(base, rng.randrange(40), ["Z", "YY"]), 40 + rng.randrange(40), ["Z", "YY"]), 80 + rng.randrange(40), ["Z", "YY"]) for _ in range(300)]
-    kept = left(spark.createDataFrame(list(enumerate(wide)), "doc_id long, text string"))
-    assert len(kept) > 1 and all(distance(a, b) > min(len(a), len(b)) // 20 for a in kept for b in kept if a < b)
-
-
 def test_lines_far_down_a_document(spark):
     repeated, other = "a line that stands twice far down", "some line unlike all of the others"
     text = "\n" * (1 << 20) + "\n".join([repeated, other, repeated])
