@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+from termstats.plans import catalog as C
 from termstats.plans.versions import current_corpus_snapshot
 
 
+def test_large_corpus_is_read_in_small_pieces(spark, small_dir, monkeypatch):
+    expected = sorted(map(repr, C.corpus_lines(spark, small_dir, spread_scan=False).collect()))
+    monkeypatch.setattr(C, "TASK_BYTES", 1000, raising=False)
+    lines = C.corpus_lines(spark, small_dir)
+    assert lines.rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
+    assert sorted(map(repr, lines.collect())) == expected
+
+
 def test_snapshot_lines_are_laid_out_before_they_are_sorted(spark, small_dir, capsys):
     current_corpus_snapshot(spark, small_dir).explain()
     assert "REPARTITION_BY_COL" in capsys.readouterr().out
