@@ -9,6 +9,7 @@ import pytest
 from termstats.cli import main
 from termstats.operators import TokenRules
 from termstats.plans.accounting import run_accounted_job
+from termstats.plans.saved import save_listings, saved_counts
 
 
 def test_report_and_comparison_need_no_corpus(spark, tmp_path, small_dir, capsys):
@@ -42,3 +43,11 @@ def test_accounted_run_writes_all_outputs(spark, tmp_path):
     assert bad == [("/c/a", 8, "null_line"), ("/c/d", 0, "bad_bytes"), ("/c/d", 0, "bad_bytes")]
     assert sorted(r.value for r in spark.read.text(f"{out}/listing").collect()) == ["1\tfox", "1\tred"]
     assert sorted(r.value for r in spark.read.text(f"{out}/report").collect()) == ["1: fox,1", "2: red,1"]
+
+
+def test_saved_run_has_no_folder_for_each_work(spark, tmp_path):
+    rows = [(f"a work {i}", word, i + 1) for i in range(40) for word in ("fox", "red")]
+    save_listings(spark.createDataFrame(rows, "work string, word string, cnt long"), str(tmp_path / "run"))
+    assert not [p for p in (tmp_path / "run/by_work").iterdir() if p.is_dir()]
+    works = [tuple(r) for r in saved_counts(spark, str(tmp_path / "run")).where("work is not null").collect()]
+    assert sorted(works) == sorted(rows)
