@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
 from termstats.plans import catalog as C
+from termstats.plans import similarity
 from termstats.plans.versions import current_corpus_snapshot
 
 
@@ -17,3 +20,23 @@ def test_large_corpus_is_read_in_small_pieces(spark, small_dir, monkeypatch):
 def test_snapshot_lines_are_laid_out_before_they_are_sorted(spark, small_dir, capsys):
     current_corpus_snapshot(spark, small_dir).explain()
     assert "REPARTITION_BY_COL" in capsys.readouterr().out
+
+
+def test_works_are_compared_in_blocks(spark, monkeypatch):
+    rng = random.Random(3)
+    words = [f"word{i}" for i in range(40)]
+    counts = {f"w{i:02}": {w: rng.randint(1, 9) for w in rng.sample(words[: 40 - i], rng.randint(1, 12 - i // 3))} for i in range(30)}
+    counts["apart"] = {"alone": 3}
+    rows = [(work, word, n) for work, held in counts.items() for word, n in held.items()]
+    norm = {a: sum(n * n for n in held.values()) ** 0.5 for a, held in counts.items()}
+    expected = set()
+    for a in counts:
+        dot = {b: sum(n * counts[b].get(w, 0) for w, n in counts[a].items()) for b in counts if b != a}
+        best = sorted((-dot[b] / (norm[a] * norm[b]), b) for b in dot)[:10]
+        expected |= {(a, rank, b, -value) for rank, (value, b) in enumerate(best, 1)}
+    for name, value in {"BLOCK_WORKS": 8, "PAIR_COST": 10, "FULL_COLUMNS": 3, "PAIRS_AT_ONCE": 5}.items():
+        monkeypatch.setattr(similarity, name, value)
+    by_work = spark.createDataFrame(rows, "work string, word string, cnt long")
+    blocks, n_blocks = similarity.work_blocks(by_work)
+    assert n_blocks == blocks.count() == 4
+    assert {tuple(r) for r in similarity.similarity_top(by_work).collect()} == expected
