@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
 
 from termstats.plans import catalog as C
-from termstats.plans import similarity
+from termstats.plans import jobs, similarity
 from termstats.plans.versions import current_corpus_snapshot
 
 
@@ -22,6 +23,14 @@ def test_snapshot_lines_are_laid_out_before_they_are_sorted(spark, small_dir, ca
     assert "REPARTITION_BY_COL" in capsys.readouterr().out
 
 
+def test_shuffles_of_a_large_corpus_have_more_parts(spark, small_dir, monkeypatch, capsys):
+    session = spark.newSession()
+    monkeypatch.setattr(C, "SHUFFLE_BYTES", 1000, raising=False)
+    jobs.work_counts(session, small_dir).explain()
+    parts = re.search(r"hashpartitioning\(work#\d+, word#\d+, (\d+)\)", capsys.readouterr().out)
+    assert int(parts[1]) > 2 * int(session.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_works_are_compared_in_blocks(spark, monkeypatch):
     rng = random.Random(3)
     words = [f"word{i}" for i in range(40)]
