@@ -23,6 +23,11 @@ def test_snapshot_lines_are_laid_out_before_they_are_sorted(spark, small_dir, ca
     assert "REPARTITION_BY_COL" in capsys.readouterr().out
 
 
+def test_neighbouring_lines_stay_together_in_the_snapshot(spark, small_dir, capsys):
+    current_corpus_snapshot(spark, small_dir).explain()
+    assert not re.search(r"hashpartitioning\([^)]*byte_pos", capsys.readouterr().out)
+
+
 def test_shuffles_of_a_large_corpus_have_more_parts(spark, small_dir, monkeypatch, capsys):
     session = spark.newSession()
     monkeypatch.setattr(C, "SHUFFLE_BYTES", 1000, raising=False)
