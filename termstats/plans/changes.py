@@ -33,7 +33,8 @@ def changes_by_day(lines: DataFrame) -> DataFrame:
 
     A file version is current from the day of its first arrival, unless a newer one is there, until the day
     a newer one arrives. Its lines come in on its own days and go out when it is replaced, so the work is
-    split by line, whatever the length of a file or of the history.
+    split by line, whatever the length of a file or of the history. Stretches of files are laid out once, and
+    all steps group within them.
     """
     dated = lines.withColumn("day", utc_day("arrived_at"))
     arrivals = dated.groupBy("path", "mtime").agg(F.min("day").alias("day"))
@@ -42,21 +43,23 @@ def changes_by_day(lines: DataFrame) -> DataFrame:
         arrivals.withColumn("newest", F.max("mtime").over(so_far)).where("mtime = newest")
         .select("path", "mtime", F.lead("day").over(in_turn).alias("replaced"))
     )
-    daily = of_versions(dated, current).where("replaced is null or day < replaced").groupBy(
-        "path", "mtime", "byte_pos", "day", "replaced"
-    ).agg(F.min("arrived_at").alias("arrived_at"), F.max(F.struct("arrived_at", F.col("line").isNotNull().alias("has_line"), "line")).alias("latest"))
-    until = Window.partitionBy("path", "mtime", "byte_pos").orderBy("day")
+    seen = of_versions(dated, current).where("replaced is null or day < replaced")
+    laid_out = seen.withColumn("_stretch", F.floor(F.col("byte_pos") / C.STRETCH)).repartition("path", "_stretch")
+    daily = laid_out.groupBy("path", "_stretch", "mtime", "byte_pos", "day", "replaced").agg(
+        F.min("arrived_at").alias("arrived_at"), F.max(F.struct("arrived_at", F.col("line").isNotNull().alias("has_line"), "line")).alias("latest")
+    )
+    until = Window.partitionBy("path", "_stretch", "mtime", "byte_pos").orderBy("day")
     states = daily.select(
-        "path", "byte_pos", "day", "replaced", "mtime",
+        "path", "_stretch", "byte_pos", "day", "replaced", "mtime",
         F.min("arrived_at").over(until).alias("arrived_at"), F.max("latest").over(until)["line"].alias("line"),
     )
     # A replaced version's line goes out on the day on which the new version's comes in, if that has one there.
-    steps = states.select("path", "byte_pos", F.explode(F.array(
+    steps = states.select("path", "_stretch", "byte_pos", F.explode(F.array(
         F.struct("day", F.struct("mtime", "arrived_at", "line").alias("state")),
         F.struct(F.col("replaced").alias("day"), F.lit(None).cast("struct<mtime:timestamp,arrived_at:timestamp,line:string>").alias("state")),
-    )).alias("step")).select("path", "byte_pos", "step.*").where("day is not null")
-    by_day = steps.groupBy("path", "byte_pos", "day").agg(F.max("state").alias("now"))
-    moved = by_day.withColumn("was", F.lag("now").over(Window.partitionBy("path", "byte_pos").orderBy("day")))
+    )).alias("step")).select("path", "_stretch", "byte_pos", "step.*").where("day is not null")
+    by_day = steps.groupBy("path", "_stretch", "byte_pos", "day").agg(F.max("state").alias("now"))
+    moved = by_day.withColumn("was", F.lag("now").over(Window.partitionBy("path", "_stretch", "byte_pos").orderBy("day")))
     return moved.select(
         F.col("day").alias("arrival_day"), "path", "byte_pos", _change(F.col("was"), F.col("now")).alias("change"),
         "now.mtime", "now.arrived_at", "now.line", F.col("was.line").alias("old_line"),

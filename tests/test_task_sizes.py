@@ -7,6 +7,7 @@ import re
 
 from termstats.plans import catalog as C
 from termstats.plans import jobs, similarity
+from termstats.plans.changes import snapshot_change_feed
 from termstats.plans.versions import current_corpus_snapshot
 
 
@@ -23,6 +24,13 @@ def test_snapshot_lines_are_laid_out_before_they_are_sorted(spark, small_dir, ca
     assert "REPARTITION_BY_COL" in capsys.readouterr().out
 
 
+def test_lines_are_laid_out_once_for_the_change_feed(spark, small_dir, capsys):
+    snapshot_change_feed(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("REPARTITION_BY_COL") == 1
+    assert not re.search(r"hashpartitioning\([^)]*byte_pos", plan)
+
+
 def test_neighbouring_lines_stay_together_in_the_snapshot(spark, small_dir, capsys):
     current_corpus_snapshot(spark, small_dir).explain()
     assert not re.search(r"hashpartitioning\([^)]*byte_pos", capsys.readouterr().out)
